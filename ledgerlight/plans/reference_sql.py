@@ -1,19 +1,311 @@
-"""DuckDB statements that state what a query returns, used to test the Spark plans.
+"""DuckDB statements that state what each query returns, used to test the Spark plans.
 
-Each ``sql/<name>.sql`` file computes the result of the job of the same name
-over the raw tables, registered as views under their table names.
+Every statement reads the raw tables registered as views under their names
+(``business``, ``checkin``, ``review``, ``review_batch``, ``tip``,
+``reviewer``) and returns the rows of the job of the same name. They are
+written independently of the Spark code: plain CTEs that follow the
+definitions, with no attention to performance. History validity dates are
+returned as text, since 9999-12-31 does not fit a nanosecond timestamp.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+import re
 
-SQL_DIR = Path(__file__).with_name("sql")
 
+def _norm(c: str) -> str:
+    """Delete everything but ASCII letters and digits."""
+    return f"regexp_replace({c}, '[^A-Za-z0-9]', '', 'g')"
+
+
+def _ts(c: str) -> str:
+    """Strict ``yyyy-MM-dd HH:mm:ss`` parse, NULL otherwise."""
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+        f" THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+def _date(c: str) -> str:
+    return f"CAST({_ts(c)} AS DATE)"
+
+
+# Cleaned reviews over a review source; ``{src}`` is a table or sub-query.
+CLEAN_REVIEW_CTE = f"""
+review_rows AS (
+  SELECT {_norm('review_id')} AS review_id, {_norm('user_id')} AS user_id,
+         {_norm('business_id')} AS business_id, stars,
+         TRY_CAST(useful AS INTEGER) AS useful, TRY_CAST(funny AS INTEGER) AS funny,
+         TRY_CAST(cool AS INTEGER) AS cool, text, {_ts('date')} AS review_date
+  FROM {{src}}),
+clean_review AS (
+  SELECT DISTINCT * FROM review_rows
+  WHERE stars >= 0 AND useful >= 0 AND funny >= 0 AND cool >= 0)"""
+
+BUSINESS_ROWS_CTE = f"""
+business_rows AS (
+  SELECT {_norm('business_id')} AS business_id, name, address, {_norm('city')} AS city,
+         {_norm('state')} AS state, {_norm('postal_code')} AS postal_code, stars,
+         TRY_CAST(review_count AS INTEGER) AS review_count, {_norm('cat')} AS categories,
+         CASE lower(regexp_replace(attributes.ByAppointmentOnly, '^\\s+|\\s+$', '', 'g'))
+              WHEN 'true' THEN true WHEN 'false' THEN false END AS "ByAppointmentOnly"
+  FROM (SELECT *, unnest(string_split(categories, ', ')) AS cat FROM business)),
+clean_business AS (
+  SELECT DISTINCT * FROM business_rows WHERE stars >= 0 AND review_count >= 0)"""
+
+CHECKIN_COUNTS_CTE = f"""
+checkin_counts AS (
+  SELECT {_norm('business_id')} AS business_id, CAST(count(DISTINCT item) AS INTEGER) AS checkin_count
+  FROM (SELECT business_id, unnest(string_split(date, ', ')) AS item FROM checkin)
+  GROUP BY 1)"""
+
+CLEAN_TIP_CTE = f"""
+tip_rows AS (
+  SELECT {_norm('user_id')} AS user_id, {_norm('business_id')} AS business_id, text,
+         {_ts('date')} AS tip_date, TRY_CAST(compliment_count AS INTEGER) AS compliment_count
+  FROM (SELECT DISTINCT user_id, business_id, text, date, compliment_count FROM tip)),
+clean_tip AS (SELECT * FROM tip_rows WHERE compliment_count >= 0),
+tip_counts AS (
+  SELECT business_id, CAST(count(user_id) AS INTEGER) AS tip_count FROM clean_tip GROUP BY 1)"""
+
+CLEAN_USER_CTE = f"""
+user_rows AS (
+  SELECT {_norm('user_id')} AS user_id, user_name,
+         TRY_CAST(user_review_count AS INTEGER) AS user_review_count,
+         {_date('member_since')} AS member_since, user_average_stars, elite,
+         {_norm('friends')} AS friends, TRY_CAST(fans AS INTEGER) AS fans
+  FROM (SELECT DISTINCT user_id, name AS user_name, review_count AS user_review_count, member_since,
+                        average_stars AS user_average_stars, e AS elite, f AS friends, fans
+        FROM (SELECT *, unnest(string_split(friends, ', ')) AS f
+              FROM (SELECT *, unnest(string_split(elite, ', ')) AS e FROM reviewer)))),
+clean_user AS (
+  SELECT * FROM user_rows
+  WHERE user_review_count >= 0 AND user_average_stars >= 0 AND fans >= 0),
+user_dimension AS (SELECT DISTINCT user_id, user_name, member_since FROM clean_user)"""
+
+
+def _wide_ctes(review_src: str) -> str:
+    return ",".join(
+        [
+            CLEAN_REVIEW_CTE.replace("{src}", review_src),
+            BUSINESS_ROWS_CTE,
+            CHECKIN_COUNTS_CTE,
+            CLEAN_TIP_CTE,
+            CLEAN_USER_CTE,
+            """
+reviewer_counts AS (
+  SELECT business_id, CAST(count(DISTINCT user_id) AS INTEGER) AS num_of_user_who_reviewed
+  FROM clean_review GROUP BY 1),
+business_dimension AS (
+  SELECT DISTINCT business_id, name AS business_name, city, state, postal_code, stars, review_count, categories
+  FROM clean_business),
+pair_summary AS (
+  SELECT user_id, business_id, avg(stars) AS avg_stars_single_user, max(review_date) AS latest_review_date
+  FROM clean_review GROUP BY user_id, business_id),
+wide AS (
+  SELECT DISTINCT p.user_id, t.business_id, t.tip_count, c.checkin_count, r.num_of_user_who_reviewed,
+         d.business_name, d.city, d.state, d.postal_code, d.stars, d.review_count, d.categories,
+         p.avg_stars_single_user, p.latest_review_date, u.user_name, u.member_since
+  FROM tip_counts t
+  LEFT JOIN checkin_counts c ON c.business_id = t.business_id
+  LEFT JOIN reviewer_counts r ON r.business_id = t.business_id
+  LEFT JOIN business_dimension d ON d.business_id = t.business_id
+  LEFT JOIN pair_summary p ON p.business_id = t.business_id
+  LEFT JOIN user_dimension u ON u.user_id = p.user_id)""",
+        ]
+    )
+
+
+BASE_REVIEWS = "review"
+ALL_REVIEWS = (
+    "(SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, NULL AS src_file FROM review_batch"
+    " UNION ALL SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, src_file FROM review)"
+)
 
-def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+
+def _with(review_src: str, body: str) -> str:
+    return f"WITH {_wide_ctes(review_src)}\n{body}"
+
+
+WIDE_COLUMN_LIST = (
+    "user_id, business_id, tip_count, checkin_count, num_of_user_who_reviewed, business_name, city, state,"
+    " postal_code, stars, review_count, categories, avg_stars_single_user, latest_review_date, user_name,"
+    " member_since"
+)
+
+CLEAN_BUSINESS_SQL = _with(BASE_REVIEWS, "SELECT * FROM clean_business ORDER BY business_id")
+BUSINESS_AUDIT_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT count(*) FILTER (WHERE stars < 0) AS stars_negative_count,"
+    " count(*) FILTER (WHERE review_count < 0) AS review_count_negative_count,"
+    " count(*) FILTER (WHERE stars IS NULL) AS stars_null_count,"
+    " count(*) FILTER (WHERE review_count IS NULL) AS review_count_null_count FROM business_rows",
+)
+CHECKIN_COUNTS_SQL = _with(BASE_REVIEWS, "SELECT * FROM checkin_counts ORDER BY business_id")
+CLEAN_REVIEW_SQL = _with(BASE_REVIEWS, "SELECT * FROM clean_review ORDER BY business_id")
+REVIEW_AUDIT_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT "
+    + ", ".join(f"count(*) FILTER (WHERE {c} < 0) AS {c}_negative_count" for c in ["stars", "useful", "funny", "cool"])
+    + ", "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}_null_count" for c in ["stars", "useful", "funny", "cool"])
+    + " FROM review_rows",
+)
+REVIEWER_COUNTS_SQL = _with(BASE_REVIEWS, "SELECT * FROM reviewer_counts ORDER BY business_id")
+CLEAN_TIP_SQL = _with(BASE_REVIEWS, "SELECT * FROM clean_tip")
+TIP_AUDIT_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT count(*) FILTER (WHERE compliment_count < 0) AS compliment_count_negative_count,"
+    " count(*) FILTER (WHERE compliment_count IS NULL) AS compliment_count_null_count FROM tip_rows",
+)
+TIP_COUNTS_SQL = _with(BASE_REVIEWS, "SELECT * FROM tip_counts ORDER BY business_id")
+CLEAN_USER_SQL = _with(BASE_REVIEWS, "SELECT * FROM clean_user ORDER BY user_id")
+USER_AUDIT_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT "
+    + ", ".join(
+        f"count(*) FILTER (WHERE {c} < 0) AS {c}_negative_count"
+        for c in ["user_review_count", "user_average_stars", "fans"]
+    )
+    + ", "
+    + ", ".join(
+        f"count(*) FILTER (WHERE {c} IS NULL) AS {c}_null_count" for c in ["user_review_count", "user_average_stars", "fans"]
+    )
+    + " FROM user_rows",
+)
+BUSINESS_DIMENSION_SQL = _with(BASE_REVIEWS, "SELECT * FROM business_dimension")
+USER_DIMENSION_SQL = _with(BASE_REVIEWS, "SELECT * FROM user_dimension")
+PAIR_SUMMARY_SQL = _with(BASE_REVIEWS, "SELECT * FROM pair_summary")
+WIDE_TABLE_SQL = _with(BASE_REVIEWS, f"SELECT {WIDE_COLUMN_LIST} FROM wide")
+WIDE_FILL_MISSING_SQL = _with(
+    BASE_REVIEWS,
+    f"SELECT * REPLACE (coalesce(checkin_count, 0) AS checkin_count,"
+    f" coalesce(num_of_user_who_reviewed, 0) AS num_of_user_who_reviewed) FROM (SELECT {WIDE_COLUMN_LIST} FROM wide)",
+)
+REVIEW_WITH_REVIEWER_COUNT_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT cr.*, rc.num_of_user_who_reviewed FROM clean_review cr JOIN reviewer_counts rc USING (business_id)",
+)
+TIP_WITH_TIP_COUNT_SQL = _with(
+    BASE_REVIEWS, "SELECT ct.*, tc.tip_count FROM clean_tip ct JOIN tip_counts tc USING (business_id)"
+)
+CONDITIONAL_UPDATE_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT * REPLACE (CASE WHEN state = 'PA' AND review_count < 10 THEN 4.0 ELSE stars END AS stars)"
+    " FROM clean_business",
+)
+APPEND_CONFORMED_SQL = _with(
+    BASE_REVIEWS,
+    f"SELECT * FROM clean_review UNION ALL SELECT review_id, user_id, business_id, stars,"
+    f" TRY_CAST(useful AS INTEGER), TRY_CAST(funny AS INTEGER), TRY_CAST(cool AS INTEGER), text,"
+    f" {_ts('date')} FROM review_batch WHERE batch_no = 1",
+)
+RAW_PROFILE_SQL = """
+SELECT 'Business Dataset' AS dataset_name, count(*) AS num_rows,
+       'business_id, name, address, city, state, postal_code, latitude, longitude, stars, review_count, is_open, attributes, categories, hours' AS column_names FROM business
+UNION ALL SELECT 'Tip Dataset', count(*), 'user_id, business_id, text, date, compliment_count' FROM tip
+UNION ALL SELECT 'Checkin Dataset', count(*), 'business_id, date' FROM checkin
+UNION ALL SELECT 'User Dataset', count(*), 'user_id, name, review_count, member_since, useful, funny, cool, elite, friends, fans, average_stars' FROM reviewer
+UNION ALL SELECT 'Review Dataset', count(*), 'review_id, user_id, business_id, stars, useful, funny, cool, text, date' FROM review"""
+SHARD_RECONCILE_SQL = """
+SELECT 'review' AS dataset, src_file, count(*) AS num_rows FROM review GROUP BY src_file
+UNION ALL SELECT 'review', NULL, count(*) FROM review
+UNION ALL SELECT 'user', src_file, count(*) FROM reviewer GROUP BY src_file
+UNION ALL SELECT 'user', NULL, count(*) FROM reviewer"""
+REVIEW_QUARANTINE_SQL = """
+SELECT review_id, src_file, CASE
+  WHEN stars IS NULL THEN 'null_stars' WHEN stars < 0 THEN 'negative_stars'
+  WHEN TRY_CAST(useful AS INTEGER) IS NULL OR TRY_CAST(funny AS INTEGER) IS NULL
+       OR TRY_CAST(cool AS INTEGER) IS NULL THEN 'null_votes'
+  WHEN useful < 0 OR funny < 0 OR cool < 0 THEN 'negative_votes' END AS reason
+FROM review
+WHERE stars IS NULL OR stars < 0 OR TRY_CAST(useful AS INTEGER) IS NULL OR TRY_CAST(funny AS INTEGER) IS NULL
+   OR TRY_CAST(cool AS INTEGER) IS NULL OR useful < 0 OR funny < 0 OR cool < 0"""
+REVIEW_BOUND_OUTLIERS_SQL = """
+SELECT review_id, src_file,
+  CASE WHEN stars < 1 THEN 1.0 WHEN stars > 5 AND NOT isnan(stars) THEN 5.0 ELSE stars END AS stars,
+  CASE WHEN useful < 0 THEN 0 WHEN useful > 100000 THEN 100000 ELSE useful END AS useful,
+  CASE WHEN funny < 0 THEN 0 WHEN funny > 100000 THEN 100000 ELSE funny END AS funny,
+  CASE WHEN cool < 0 THEN 0 WHEN cool > 100000 THEN 100000 ELSE cool END AS cool
+FROM review"""
+BUSINESS_BOUND_OUTLIERS_SQL = """
+SELECT * FROM business
+WHERE stars BETWEEN 1 AND 5 AND NOT isnan(stars) AND review_count BETWEEN 0 AND 10000000
+  AND latitude BETWEEN -90 AND 90 AND NOT isnan(latitude) AND longitude BETWEEN -180 AND 180 AND NOT isnan(longitude)"""
+BUSINESS_HOURS_FLAT_SQL = """
+SELECT business_id, name, hours.Friday AS Friday_hours, hours.Monday AS Monday_hours,
+       hours.Saturday AS Saturday_hours, hours.Sunday AS Sunday_hours, hours.Thursday AS Thursday_hours,
+       hours.Tuesday AS Tuesday_hours, hours.Wednesday AS Wednesday_hours
+FROM business"""
+
+
+def _history_sql(body: str) -> str:
+    base = _wide_ctes(BASE_REVIEWS)
+    # The caught-up snapshot reuses the same CTE chain under prefixed names.
+    caught_up = _wide_ctes(ALL_REVIEWS)
+    names = [
+        "review_rows", "clean_review", "business_rows", "clean_business", "checkin_counts", "tip_rows", "clean_tip",
+        "tip_counts", "user_rows", "clean_user", "user_dimension", "reviewer_counts", "business_dimension",
+        "pair_summary", "wide",
+    ]
+    for n in names:
+        caught_up = re.sub(rf"\b{n}\b", f"b_{n}", caught_up)
+    return f"""WITH {base}, {caught_up},
+h AS (SELECT {WIDE_COLUMN_LIST}, DATE '2022-01-19' AS start_date, DATE '9999-12-31' AS end_date, true AS flag FROM wide),
+b AS (SELECT {WIDE_COLUMN_LIST} FROM b_wide),
+hk AS (SELECT user_id, business_id, categories, count(*) AS n, max(latest_review_date) AS lrd FROM h
+       GROUP BY user_id, business_id, categories),
+bk AS (SELECT user_id, business_id, categories, count(*) AS n FROM b GROUP BY user_id, business_id, categories),
+cand AS (
+  SELECT b.*, hk.n AS hn, hk.lrd AS hlrd FROM b
+  JOIN bk ON b.user_id IS NOT DISTINCT FROM bk.user_id AND b.business_id IS NOT DISTINCT FROM bk.business_id
+         AND b.categories IS NOT DISTINCT FROM bk.categories AND bk.n = 1
+  LEFT JOIN hk ON b.user_id IS NOT DISTINCT FROM hk.user_id AND b.business_id IS NOT DISTINCT FROM hk.business_id
+         AND b.categories IS NOT DISTINCT FROM hk.categories
+  WHERE coalesce(hk.n, 0) <= 1),
+changes AS (
+  SELECT * FROM cand
+  WHERE hn IS NULL OR latest_review_date > hlrd OR (hlrd IS NULL AND latest_review_date IS NOT NULL))
+{body}"""
+
+
+def _validity_text(sel: str) -> str:
+    return f"SELECT {WIDE_COLUMN_LIST}, CAST(start_date AS VARCHAR) AS start_date, CAST(end_date AS VARCHAR) AS end_date, flag FROM ({sel})"
+
+
+SCD2_INIT_SQL = f"WITH {_wide_ctes(BASE_REVIEWS)}\n" + _validity_text(
+    f"SELECT {WIDE_COLUMN_LIST}, DATE '2022-01-19' AS start_date, DATE '9999-12-31' AS end_date, true AS flag FROM wide"
+)
+DETECT_CHANGES_SQL = _history_sql(f"SELECT {WIDE_COLUMN_LIST} FROM changes")
+
+_CLOSED_H = """
+SELECT h.* REPLACE (CASE WHEN c.hn IS NOT NULL THEN DATE '2022-04-15' ELSE h.end_date END AS end_date,
+                    CASE WHEN c.hn IS NOT NULL THEN false ELSE h.flag END AS flag)
+FROM h LEFT JOIN (SELECT * FROM changes WHERE hn = 1) c
+  ON h.user_id IS NOT DISTINCT FROM c.user_id AND h.business_id IS NOT DISTINCT FROM c.business_id
+ AND h.categories IS NOT DISTINCT FROM c.categories"""
+
+MERGE_EXPIRE_INSERT_SQL = _history_sql(
+    _validity_text(
+        f"{_CLOSED_H} UNION ALL SELECT {WIDE_COLUMN_LIST}, DATE '2022-04-15', DATE '9999-12-31', true"
+        f" FROM changes WHERE hn IS NULL"
+    )
+)
+SCD2_APPLY_SQL = _history_sql(
+    _validity_text(
+        f"{_CLOSED_H} UNION ALL SELECT {WIDE_COLUMN_LIST}, DATE '2022-04-15', DATE '9999-12-31', true FROM changes"
+    )
+)
 
 
 def all_reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> DuckDB statement, for every query this module states."""
+    return {
+        name[: -len("_SQL")].lower(): value
+        for name, value in globals().items()
+        if name.endswith("_SQL") and isinstance(value, str)
+    }
+
+
+def reference_sql(name: str) -> str:
+    return all_reference_sql()[name]
