@@ -159,3 +159,13 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/ledgerlight/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_copy(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the session's checkpoint folder.
+
+    Used where one computed result feeds several branches or iterations: the
+    copy survives the loss of executors and cuts the lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
