@@ -10,13 +10,26 @@ committed delivery and never applies one twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.jobs.common import CATCH_UP_DAY, HISTORY_START, delivery_day, load_raw, read, with_deliveries
 from ledgerlight.operators import history as H
-from ledgerlight.plans.wide import WIDE_COLUMNS, WIDE_KEY, touched_businesses, update_wide, wide_table
+from ledgerlight.functions import normalize_id
+from ledgerlight.plans import entities as E
+from ledgerlight.plans.wide import (
+    WIDE_COLUMNS,
+    WIDE_KEY,
+    WideParts,
+    join_wide,
+    reviews_with_deliveries,
+    touched_businesses,
+    update_wide,
+    wide_parts,
+    wide_table,
+)
 from ledgerlight.sources.tables import (
     export_snapshot as copy_snapshot,
     list_children,
@@ -74,24 +87,63 @@ def scd2_apply_attributes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # --- weekly deliveries ------------------------------------------------------------------------
+#
+# Layout under a history root:  history/delivery=<k>/attempt=<id>/  (Parquet, with _SUCCESS)
+# Version 0 holds the whole base history. Version k holds the complete history
+# rows of the businesses delivery k named (every row of a business depends only
+# on that business). The current history takes, for each business, the rows of
+# the latest committed version holding it. A delivery's work and its write are
+# therefore proportional to the businesses it touches, not to the whole table.
+# An attempt that did not commit (no _SUCCESS) is ignored, and a retry writes a
+# new attempt folder, so no partial output is ever read or overwritten.
 
 
-def _version_name(k: int) -> str:
-    return f"delivery={k:05d}"
+def _version_folder(root: str, k: int) -> str:
+    return f"{root}/history/delivery={k:05d}"
 
 
-def committed_deliveries(spark: SparkSession, root: str) -> list[int]:
-    """Deliveries whose history and wide table versions both committed under ``root``."""
-    done = []
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Delivery number -> path of its committed history version."""
+    found = {}
     for name in list_children(spark, f"{root}/history"):
         if not name.startswith("delivery="):
             continue
         k = int(name.split("=", 1)[1])
-        if path_exists(spark, f"{root}/history/{name}/_SUCCESS") and path_exists(
-            spark, f"{root}/wide/{name}/_SUCCESS"
-        ):
-            done.append(k)
-    return sorted(done)
+        for attempt in list_children(spark, f"{root}/history/{name}"):
+            path = f"{root}/history/{name}/{attempt}"
+            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
+                found[k] = path
+                break
+    return found
+
+
+def committed_deliveries(spark: SparkSession, root: str) -> list[int]:
+    return sorted(committed_versions(spark, root))
+
+
+def write_version(df: DataFrame, root: str, k: int) -> None:
+    write_new_table(df, f"{_version_folder(root, k)}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def history_view(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """The history as of version ``upto`` (default: the latest committed one).
+
+    Each business's rows come from the latest version holding it; the
+    latest version per business is a grouped ``max`` joined back on the
+    business (an inner join, which adaptive execution can split for a hot
+    business).
+    """
+    versions = {k: p for k, p in committed_versions(spark, root).items() if upto is None or k <= upto}
+    frames = [read_table(spark, p).withColumn("_version", F.lit(k)) for k, p in sorted(versions.items())]
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    cols = [c for c in rows.columns if c != "_version"]
+    if len(frames) == 1:
+        return rows.select(*cols)
+    latest = rows.groupBy("business_id").agg(F.max("_version").alias("_latest"))
+    return rows.join(latest, (rows["business_id"] == latest["business_id"]) & (rows["_version"] == latest["_latest"]),
+                     "left_semi").select(*cols)
 
 
 def delivery_numbers(batch: DataFrame) -> list[int]:
@@ -100,36 +152,73 @@ def delivery_numbers(batch: DataFrame) -> list[int]:
             .collect()]
 
 
-def apply_delivery(
-    spark: SparkSession,
-    root: str,
-    raw_base,
-    batch: DataFrame,
-    k: int,
-    previous: int,
-) -> None:
-    """Apply delivery ``k`` on top of the committed version ``previous``; write version ``k``.
+STATIC_PARTS = ["tip_counts", "checkin_counts", "business_dimension", "user_dimension"]
+
 
-    Only businesses named by the delivery can change: their wide rows are
-    recomputed from base reviews plus deliveries up to ``k``, and only their
-    history rows go through the merge shuffle; all other rows are copied.
+def start_history(spark: SparkSession, root: str, raw) -> None:
+    """Write the parts of the wide table that deliveries never change, and version 0 (the base history).
+
+    Tip and check-in counts, business attributes and user details depend on
+    no review, so they are computed once per history and read back by every
+    delivery.
+    """
+    parts = wide_parts(raw)
+    for name in STATIC_PARTS:
+        if not path_exists(spark, f"{root}/static/{name}/_SUCCESS"):
+            write_new_table(getattr(parts, name), f"{root}/static/{name}")
+    if 0 not in committed_versions(spark, root):
+        write_version(H.scd2_init(join_wide(parts), HISTORY_START), root, 0)
+
+
+def touched_wide_rows(spark: SparkSession, root: str, reviews: DataFrame, touched: DataFrame) -> DataFrame:
+    """Wide rows of the ``touched`` businesses over ``reviews``, using the stored static parts."""
+
+    def static(name: str) -> DataFrame:
+        df = read_table(spark, f"{root}/static/{name}")
+        if "business_id" not in df.columns:
+            return df
+        return df.join(touched, "business_id", "left_semi").select(*df.columns)
+
+    ids = touched.select(F.col("business_id").alias("_bid"))
+    own = reviews.join(ids, normalize_id("business_id") == F.col("_bid"), "left_semi")
+    clean = E.clean_review(own).table
+    parts = WideParts(
+        tip_counts=static("tip_counts"),
+        checkin_counts=static("checkin_counts"),
+        reviewer_counts=E.reviewer_counts(clean),
+        business_dimension=static("business_dimension"),
+        pair_summary=E.pair_summary(clean),
+        user_dimension=static("user_dimension"),
+    )
+    return join_wide(parts)
+
+
+def apply_delivery(spark: SparkSession, root: str, raw_base, delivered: DataFrame, k: int) -> None:
+    """Apply delivery ``k`` to the committed history and commit version ``k``.
+
+    ``delivered`` holds the records of every delivery so far. Only the
+    businesses named by delivery ``k`` can change: their wide rows are
+    recomputed from base reviews plus deliveries up to ``k`` and merged with
+    their current history rows; the version holds their complete new rows.
+    Deliveries are applied in ascending order, each on a later day, so the
+    day of ``k`` can never precede an open row's start.
     """
-    prev_wide = read_table(spark, f"{root}/wide/{_version_name(previous)}")
-    prev_hist = read_table(spark, f"{root}/history/{_version_name(previous)}")
-    delivery = batch.where(F.col("batch_no") == k)
-    so_far = with_deliveries(raw_base, batch.where(F.col("batch_no") <= k))
-    new_wide = update_wide(prev_wide, so_far, delivery)
-    write_new_table(new_wide, f"{root}/wide/{_version_name(k)}")
-    new_wide = read_table(spark, f"{root}/wide/{_version_name(k)}")
-
-    touched = touched_businesses(delivery)
-    H.check_as_of(prev_hist, delivery_day(k))
-    cols = prev_hist.columns
-    outside = prev_hist.join(touched, "business_id", "left_anti").select(*cols)
-    inside = prev_hist.join(touched, "business_id", "left_semi").select(*cols)
-    batch_rows = new_wide.join(touched, "business_id", "left_semi").select(*WIDE_COLUMNS)
-    applied = H.scd2_apply(inside, batch_rows, WIDE_KEY, delivery_day(k), validate_as_of=False)
-    write_new_table(outside.unionByName(applied.history), f"{root}/history/{_version_name(k)}")
+    done = committed_deliveries(spark, root)
+    if done and delivery_day(k) < delivery_day(max(done)):
+        raise ValueError(f"delivery {k} is older than the last applied delivery {max(done)}")
+    delivery = delivered.where(F.col("batch_no") == k)
+    # The touched ids are written once and read back, so every join against
+    # them sees their real size and becomes a broadcast when they are small.
+    touched_path = f"{root}/touched/delivery={k:05d}/attempt={uuid.uuid4().hex[:12]}"
+    write_new_table(touched_businesses(delivery), touched_path)
+    touched = read_table(spark, touched_path)
+    current = history_view(spark, root, upto=k - 1)
+    cols = current.columns
+    previous = current.join(touched, "business_id", "left_semi").select(*cols)
+    reviews = reviews_with_deliveries(raw_base.review, delivered.where(F.col("batch_no") <= k))
+    fresh = touched_wide_rows(spark, root, reviews, touched)
+    applied = H.scd2_apply(previous, fresh, WIDE_KEY, delivery_day(k), validate_as_of=False)
+    write_version(applied.history.select(*cols), root, k)
 
 
 def run_incremental_history(
@@ -137,29 +226,21 @@ def run_incremental_history(
 ) -> DataFrame:
     """Apply every weekly delivery in order, resuming after the last committed one.
 
-    Version 0 is the base history. ``stop_after`` ends the run after that
-    delivery (used to exercise restarts). Returns the latest history.
+    ``stop_after`` ends the run after that delivery (used to exercise
+    restarts). Returns the latest history.
     """
     raw = load_raw(spark, raw_dir)
     batch = read(spark, raw_dir, "review_batch")
-    done = committed_deliveries(spark, root)
-    if 0 not in done:
-        base_wide = wide_table(raw)
-        write_new_table(base_wide, f"{root}/wide/{_version_name(0)}")
-        write_new_table(
-            H.scd2_init(read_table(spark, f"{root}/wide/{_version_name(0)}"), HISTORY_START),
-            f"{root}/history/{_version_name(0)}",
-        )
-        done = [0]
-    last = max(done)
+    start_history(spark, root, raw)
+    last = max(committed_deliveries(spark, root))
     for k in delivery_numbers(batch):
         if k <= last:
             continue
         if stop_after is not None and last >= stop_after:
             break
-        apply_delivery(spark, root, raw, batch, k, last)
+        apply_delivery(spark, root, raw, batch, k)
         last = k
-    return read_table(spark, f"{root}/history/{_version_name(last)}")
+    return history_view(spark, root)
 
 
 def incremental_history(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -298,6 +298,203 @@ SCD2_APPLY_SQL = _history_sql(
 )
 
 
+# --- reports ------------------------------------------------------------------------------------
+
+def _mean_not_nan(c: str) -> str:
+    return f"avg(CASE WHEN NOT isnan({c}) THEN {c} END)"
+
+
+BUSINESS_RATING_SUMMARY_SQL = _with(
+    BASE_REVIEWS,
+    f"SELECT business_id, count(*) AS reviews, count(DISTINCT user_id) AS reviewers, {_mean_not_nan('stars')} AS mean_stars,"
+    " min(review_date) AS first_review, max(review_date) AS last_review FROM clean_review GROUP BY business_id",
+)
+MONTHLY_REVIEW_VOLUME_SQL = _with(
+    BASE_REVIEWS,
+    f"SELECT business_id, CAST(date_trunc('month', review_date) AS DATE) AS month, count(*) AS reviews,"
+    f" {_mean_not_nan('stars')} AS mean_stars FROM clean_review WHERE review_date IS NOT NULL GROUP BY ALL",
+)
+STARS_HISTOGRAM_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT business_id, "
+    + ", ".join(f"count(*) FILTER (WHERE stars = {v}.0) AS stars_{v}" for v in range(1, 6))
+    + ", count(*) FILTER (WHERE stars IS NULL OR isnan(stars) OR stars NOT IN (1.0, 2.0, 3.0, 4.0, 5.0)) AS stars_other"
+    " FROM clean_review GROUP BY business_id",
+)
+CITY_CATEGORY_TOP_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT city, categories, rank, business_id, rating, reviews FROM (
+  SELECT p.city, p.categories, p.business_id, s.rating, s.reviews,
+         CAST(row_number() OVER (PARTITION BY p.city, p.categories
+              ORDER BY s.rating DESC NULLS LAST, s.reviews DESC, p.business_id) AS INTEGER) AS rank
+  FROM (SELECT DISTINCT city, categories, business_id FROM business_dimension) p
+  JOIN (SELECT business_id, {_mean_not_nan('stars')} AS rating, count(*) AS reviews FROM clean_review
+        GROUP BY business_id HAVING count(*) >= 10) s USING (business_id))
+WHERE rank <= 3""",
+)
+TOP_REVIEWERS_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT CAST(row_number() OVER (ORDER BY reviews DESC, user_id) AS INTEGER) AS rank, user_id, reviews, businesses, mean_stars
+FROM (SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses, {_mean_not_nan('stars')} AS mean_stars
+      FROM clean_review WHERE user_id IS NOT NULL GROUP BY user_id)
+ORDER BY reviews DESC, user_id LIMIT 100""",
+)
+CATEGORY_STATS_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT c.categories, c.businesses, c.mean_listed_stars, coalesce(r.reviews, 0) AS reviews
+FROM (SELECT categories, count(DISTINCT business_id) AS businesses, {_mean_not_nan('stars')} AS mean_listed_stars
+      FROM clean_business GROUP BY categories) c
+LEFT JOIN (SELECT m.categories, CAST(count(*) AS BIGINT) AS reviews
+           FROM (SELECT DISTINCT categories, business_id FROM clean_business) m
+           JOIN clean_review USING (business_id) GROUP BY m.categories) r USING (categories)""",
+)
+STATE_CITY_ROLLUP_SQL = f"""
+WITH b AS (SELECT {_norm('business_id')} AS business_id, {_norm('state')} AS state, {_norm('city')} AS city FROM business)
+SELECT 'city' AS level, state, city, count(DISTINCT business_id) AS businesses FROM b GROUP BY state, city
+UNION ALL SELECT 'state', state, NULL, count(DISTINCT business_id) FROM b GROUP BY state
+UNION ALL SELECT 'all', NULL, NULL, count(DISTINCT business_id) FROM b"""
+CHECKIN_EVENTS_SQL = f"""
+SELECT DISTINCT {_norm('business_id')} AS business_id, {_ts('item')} AS checkin_time
+FROM (SELECT business_id, unnest(string_split(date, ', ')) AS item FROM checkin)
+WHERE {_ts('item')} IS NOT NULL"""
+CHECKIN_HOUR_PROFILE_SQL = f"""
+SELECT business_id, CAST(isodow(checkin_time) AS INTEGER) AS weekday, CAST(hour(checkin_time) AS INTEGER) AS hour,
+       count(*) AS checkins
+FROM ({CHECKIN_EVENTS_SQL}) GROUP BY ALL"""
+CHECKIN_SPAN_SQL = f"""
+SELECT business_id, min(checkin_time) AS first_checkin, max(checkin_time) AS last_checkin, count(*) AS checkins,
+       count(DISTINCT CAST(checkin_time AS DATE)) AS active_days,
+       CAST(date_diff('day', min(CAST(checkin_time AS DATE)), max(CAST(checkin_time AS DATE))) AS INTEGER) AS span_days
+FROM ({CHECKIN_EVENTS_SQL}) GROUP BY business_id"""
+USER_REVIEW_COUNT_GAP_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT u.user_id, u.claimed, coalesce(f.found, 0) AS found, u.claimed - coalesce(f.found, 0) AS gap
+FROM (SELECT {_norm('user_id')} AS user_id, max(review_count) AS claimed FROM reviewer GROUP BY 1) u
+LEFT JOIN (SELECT user_id, count(*) AS found FROM clean_review GROUP BY user_id) f USING (user_id)""",
+)
+BUSINESS_REVIEW_COUNT_GAP_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT b.business_id, b.listed, coalesce(f.found, 0) AS found, b.listed - coalesce(f.found, 0) AS gap
+FROM (SELECT {_norm('business_id')} AS business_id, max(review_count) AS listed FROM business GROUP BY 1) b
+LEFT JOIN (SELECT business_id, count(*) AS found FROM clean_review GROUP BY business_id) f USING (business_id)""",
+)
+REVIEW_TEXT_STATS_SQL = _with(
+    BASE_REVIEWS,
+    """SELECT business_id, count(*) AS reviews,
+       count(*) FILTER (WHERE text IS NULL OR regexp_full_match(text, '[ \\t\\n\\x0B\\f\\r]*')) AS empty_texts,
+       avg(length(text)) FILTER (WHERE NOT (text IS NULL OR regexp_full_match(text, '[ \\t\\n\\x0B\\f\\r]*'))) AS mean_chars,
+       CAST(max(length(text)) FILTER (WHERE NOT (text IS NULL OR regexp_full_match(text, '[ \\t\\n\\x0B\\f\\r]*'))) AS INTEGER) AS max_chars
+FROM clean_review GROUP BY business_id""",
+)
+TIP_COMPLIMENT_SUMMARY_SQL = _with(
+    BASE_REVIEWS,
+    "SELECT business_id, count(*) AS tips, CAST(sum(compliment_count) AS BIGINT) AS compliments,"
+    " count(DISTINCT user_id) AS tippers, max(tip_date) AS last_tip FROM clean_tip GROUP BY business_id",
+)
+BUSINESS_GEO_GRID_SQL = f"""
+SELECT CAST(floor(latitude * 10.0) AS INTEGER) AS lat_cell, CAST(floor(longitude * 10.0) AS INTEGER) AS lon_cell,
+       count(DISTINCT {_norm('business_id')}) AS businesses,
+       avg(stars) FILTER (WHERE stars IS NOT NULL AND NOT isnan(stars) AND stars >= 0) AS mean_stars
+FROM business WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2"""
+LIKELY_DUPLICATE_BUSINESSES_SQL = """
+SELECT name_key, address_key, list_sort(list(business_id)) AS business_ids, count(*) AS id_count
+FROM (SELECT DISTINCT regexp_replace(lower(name), '[^a-z0-9]', '', 'g') AS name_key,
+             regexp_replace(lower(address), '[^a-z0-9]', '', 'g') AS address_key, business_id
+      FROM business WHERE name IS NOT NULL AND address IS NOT NULL)
+WHERE address_key <> '' GROUP BY name_key, address_key HAVING count(*) >= 2"""
+
+_ELITE_YEARS = f"""
+SELECT DISTINCT {_norm('user_id')} AS user_id,
+       CASE WHEN regexp_full_match(item, '[0-9]{{4}}') THEN CAST(item AS INTEGER) WHEN item = '20,20' THEN 2020 END AS year
+FROM (SELECT user_id, unnest(string_split(elite, ', ')) AS item FROM reviewer WHERE elite IS NOT NULL)"""
+ELITE_YEAR_COUNTS_SQL = f"""
+SELECT year, count(DISTINCT user_id) AS elite_users FROM ({_ELITE_YEARS}) WHERE year IS NOT NULL GROUP BY year"""
+USER_COHORTS_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT CAST(j.join_year AS INTEGER) AS join_year, count(*) AS users, count(r.n) AS reviewing_users,
+       CAST(coalesce(sum(r.n), 0) AS BIGINT) AS reviews
+FROM (SELECT {_norm('user_id')} AS user_id, min(year({_ts('member_since')})) AS join_year FROM reviewer GROUP BY 1
+      HAVING min(year({_ts('member_since')})) IS NOT NULL) j
+LEFT JOIN (SELECT user_id, count(*) AS n FROM clean_review WHERE user_id IS NOT NULL GROUP BY user_id) r USING (user_id)
+GROUP BY j.join_year""",
+)
+ELITE_REVIEW_SHARE_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT business_id, count(*) AS reviews, count(e.year) AS elite_reviews,
+       count(e.year) / count(*) AS elite_share
+FROM (SELECT business_id, user_id, year(review_date) AS y FROM clean_review
+      WHERE user_id IS NOT NULL AND review_date IS NOT NULL) r
+LEFT JOIN ({_ELITE_YEARS}) e ON e.user_id = r.user_id AND e.year = r.y
+GROUP BY business_id""",
+)
+ID_COLLISIONS_SQL = f"""
+SELECT entity, normalised_id, list_sort(list(raw_id)) AS raw_ids, count(*) AS raw_count FROM (
+  SELECT DISTINCT 'business' AS entity, business_id AS raw_id, {_norm('business_id')} AS normalised_id FROM business WHERE business_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'user', user_id, {_norm('user_id')} FROM reviewer WHERE user_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'review', review_id, {_norm('review_id')} FROM review WHERE review_id IS NOT NULL)
+GROUP BY entity, normalised_id HAVING count(*) >= 2"""
+
+
+def _orphans(source: str, column: str, ref: str, table: str, key: str) -> str:
+    return (
+        f"SELECT '{source}' AS source, '{ref}' AS ref, id, count(*) AS rows FROM"
+        f" (SELECT {_norm(column)} AS id FROM {source}) s"
+        f" WHERE id IS NOT NULL AND id NOT IN (SELECT {_norm(key)} FROM {table} WHERE {key} IS NOT NULL) GROUP BY id"
+    )
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL ".join(
+    [
+        _orphans("review", "business_id", "business", "business", "business_id"),
+        _orphans("tip", "business_id", "business", "business", "business_id"),
+        _orphans("checkin", "business_id", "business", "business", "business_id"),
+        _orphans("review", "user_id", "user", "reviewer", "user_id"),
+        _orphans("tip", "user_id", "user", "reviewer", "user_id"),
+    ]
+)
+REVIEW_ID_CONFLICTS_SQL = """
+SELECT review_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS rows
+FROM (SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, count(*) AS n FROM review GROUP BY ALL)
+GROUP BY review_id HAVING count(*) >= 2"""
+LATE_BATCH_ROWS_SQL = f"""
+WITH b AS (SELECT review_id, batch_no, received_at, {_ts('date')} AS review_time FROM review_batch),
+base AS (SELECT review_id, max({_ts('date')}) AS t FROM review GROUP BY review_id)
+SELECT b.review_id, b.batch_no, b.received_at, b.review_time,
+       greatest(base.t, (SELECT max(e.review_time) FROM b e WHERE e.review_id = b.review_id AND e.received_at < b.received_at)) AS known_latest
+FROM b LEFT JOIN base USING (review_id)
+WHERE b.review_time < greatest(base.t, (SELECT max(e.review_time) FROM b e WHERE e.review_id = b.review_id AND e.received_at < b.received_at))"""
+
+_EDGES = f"""
+SELECT DISTINCT {_norm('user_id')} AS user_id, {_norm('item')} AS friend_id
+FROM (SELECT user_id, unnest(string_split(friends, ', ')) AS item FROM reviewer WHERE friends IS NOT NULL)
+WHERE item NOT IN ('None', '')"""
+FRIEND_EDGES_SQL = f"SELECT * FROM ({_EDGES}) WHERE user_id <> '' AND friend_id <> '' AND user_id <> friend_id"
+FRIEND_DEGREE_SQL = f"""
+WITH e AS ({FRIEND_EDGES_SQL}),
+o AS (SELECT user_id, count(*) AS out_degree FROM e GROUP BY user_id),
+i AS (SELECT friend_id AS user_id, count(*) AS in_degree FROM e GROUP BY friend_id)
+SELECT coalesce(o.user_id, i.user_id) AS user_id, coalesce(out_degree, 0) AS out_degree, coalesce(in_degree, 0) AS in_degree
+FROM o FULL JOIN i ON o.user_id = i.user_id"""
+MUTUAL_FRIENDS_SQL = f"""
+WITH e AS ({FRIEND_EDGES_SQL})
+SELECT a.user_id AS user_a, a.friend_id AS user_b FROM e a JOIN e b ON a.user_id = b.friend_id AND a.friend_id = b.user_id
+WHERE a.user_id < a.friend_id"""
+FRIEND_CO_REVIEWS_SQL = _with(
+    BASE_REVIEWS,
+    f"""SELECT r.user_id, r.business_id, count(DISTINCT e.friend_id) AS friends_reviewed
+FROM (SELECT DISTINCT user_id, business_id FROM clean_review WHERE user_id IS NOT NULL) r
+JOIN ({FRIEND_EDGES_SQL}) e ON e.user_id = r.user_id
+JOIN (SELECT DISTINCT user_id, business_id FROM clean_review WHERE user_id IS NOT NULL) f
+  ON f.user_id = e.friend_id AND f.business_id = r.business_id
+GROUP BY r.user_id, r.business_id""",
+)
+STREAM_REVIEWER_COUNTS_SQL = _with(ALL_REVIEWS, "SELECT * FROM reviewer_counts")
+WIDE_TABLE_INCREMENTAL_SQL = _with(
+    ALL_REVIEWS.replace("FROM review_batch", "FROM review_batch WHERE batch_no <= 3"),
+    f"SELECT {WIDE_COLUMN_LIST} FROM wide",
+)
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement, for every query this module states."""
     return {

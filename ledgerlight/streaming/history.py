@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.jobs import history as jobs
-from ledgerlight.jobs.common import HISTORY_START, load_raw
-from ledgerlight.operators import history as H
-from ledgerlight.plans.wide import wide_table
+from ledgerlight.jobs.common import load_raw
 from ledgerlight.sources.tables import path_exists, read_table, write_new_table
 from ledgerlight.streaming.deliveries import delivery_stream, run_until_drained
 
@@ -24,12 +22,7 @@ def stream_history_to(spark: SparkSession, raw_dir: str, landing: str, root: str
     Returns the latest history.
     """
     raw = load_raw(spark, raw_dir)
-    if 0 not in jobs.committed_deliveries(spark, root):
-        write_new_table(wide_table(raw), f"{root}/wide/delivery=00000")
-        write_new_table(
-            H.scd2_init(read_table(spark, f"{root}/wide/delivery=00000"), HISTORY_START),
-            f"{root}/history/delivery=00000",
-        )
+    jobs.start_history(spark, root, raw)
 
     def apply(micro: DataFrame, batch_id: int) -> None:
         numbers = [r[0] for r in micro.select("batch_no").distinct().orderBy("batch_no").collect()]
@@ -41,8 +34,7 @@ def stream_history_to(spark: SparkSession, raw_dir: str, landing: str, root: str
             if not path_exists(spark, f"{target}/_SUCCESS"):
                 write_new_table(micro.where(F.col("batch_no") == k).drop("batch_no"), target)
             delivered = read_table(spark, f"{root}/delivered").withColumnRenamed("delivery", "batch_no")
-            jobs.apply_delivery(spark, root, raw, delivered, k, last)
+            jobs.apply_delivery(spark, root, raw, delivered, k)
 
     run_until_drained(delivery_stream(spark, landing).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
-    last = max(jobs.committed_deliveries(spark, root))
-    return read_table(spark, f"{root}/history/delivery={last:05d}")
+    return jobs.history_view(spark, root)

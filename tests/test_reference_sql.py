@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlight.jobs import cleaning, history
+from ledgerlight.jobs import analytics, cleaning, history, quality, social, streams
 from ledgerlight.plans.reference_sql import all_reference_sql
 from tests.conftest import assert_same_bag, duckdb_rows
 
-JOB_MODULES = [cleaning, history]
+JOB_MODULES = [cleaning, history, analytics, quality, social, streams]
 
 
 def job(name):
