@@ -226,8 +226,8 @@ def run_incremental_history(
 ) -> DataFrame:
     """Apply every weekly delivery in order, resuming after the last committed one.
 
-    ``stop_after`` ends the run after that delivery (used to exercise
-    restarts). Returns the latest history.
+    ``stop_after`` applies only deliveries up to that number (a run stopped
+    part way). Returns the latest history.
     """
     raw = load_raw(spark, raw_dir)
     batch = read(spark, raw_dir, "review_batch")
@@ -236,7 +236,7 @@ def run_incremental_history(
     for k in delivery_numbers(batch):
         if k <= last:
             continue
-        if stop_after is not None and last >= stop_after:
+        if stop_after is not None and k > stop_after:
             break
         apply_delivery(spark, root, raw, batch, k)
         last = k

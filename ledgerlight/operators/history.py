@@ -40,6 +40,11 @@ def scd2_init(df: DataFrame, as_of) -> DataFrame:
     )
 
 
+def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
+    """Keys (NULL equal to NULL) found on more than one row."""
+    return df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+
+
 def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in VALIDITY]
 
