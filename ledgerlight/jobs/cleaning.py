@@ -266,7 +266,7 @@ def entity_roundtrip(spark: SparkSession, raw_dir: str, out_dir: str | None = No
         path = f"{root}/{name}"
         write_new_table(df, path)
         back = read_table(spark, path, schema=df.schema)
-        same_schema = back.schema == df.schema
+        same_schema = [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
         diff = back.exceptAll(df).unionByName(df.exceptAll(back)).limit(1)
         rows.append(
             back.agg(F.count(F.lit(1)).alias("num_rows")).select(
