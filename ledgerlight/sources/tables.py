@@ -161,11 +161,15 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/ledgerlight/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_copy(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a reliable checkpoint in the session's checkpoint folder.
+def reliable_copy(df: DataFrame, label: str = "copy") -> DataFrame:
+    """Materialise ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one computed result feeds several branches or iterations: the
-    copy survives the loss of executors and cuts the lineage.
+    copy is computed once (an eager ``checkpoint()`` computes its input twice
+    unless cached), survives the loss of executors, cuts the lineage, and
+    gives the planner its real size for join decisions.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    write_table(df, path)
+    return read_table(spark, path)
