@@ -32,6 +32,7 @@ from ledgerlight.plans.wide import (
 )
 from ledgerlight.sources.tables import (
     export_snapshot as copy_snapshot,
+    reliable_copy,
     list_children,
     path_exists,
     read_table,
@@ -125,7 +126,7 @@ def write_version(df: DataFrame, root: str, k: int) -> None:
     write_new_table(df, f"{_version_folder(root, k)}/attempt={uuid.uuid4().hex[:12]}")
 
 
-def history_view(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+def history_view(spark: SparkSession, root: str, upto: int | None = None, versions: dict[int, str] | None = None) -> DataFrame:
     """The history as of version ``upto`` (default: the latest committed one).
 
     Each business's rows come from the latest version holding it; the
@@ -133,8 +134,11 @@ def history_view(spark: SparkSession, root: str, upto: int | None = None) -> Dat
     business (an inner join, which adaptive execution can split for a hot
     business).
     """
-    versions = {k: p for k, p in committed_versions(spark, root).items() if upto is None or k <= upto}
-    frames = [read_table(spark, p).withColumn("_version", F.lit(k)) for k, p in sorted(versions.items())]
+    found = versions if versions is not None else committed_versions(spark, root)
+    chosen = sorted((k, p) for k, p in found.items() if upto is None or k <= upto)
+    # Every version has the schema of version 0; reading it once saves a footer read per version.
+    schema = read_table(spark, chosen[0][1]).schema
+    frames = [read_table(spark, p, schema=schema).withColumn("_version", F.lit(k)) for k, p in chosen]
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
@@ -203,7 +207,8 @@ def apply_delivery(spark: SparkSession, root: str, raw_base, delivered: DataFram
     Deliveries are applied in ascending order, each on a later day, so the
     day of ``k`` can never precede an open row's start.
     """
-    done = committed_deliveries(spark, root)
+    versions = committed_versions(spark, root)
+    done = sorted(versions)
     if done and delivery_day(k) < delivery_day(max(done)):
         raise ValueError(f"delivery {k} is older than the last applied delivery {max(done)}")
     delivery = delivered.where(F.col("batch_no") == k)
@@ -212,11 +217,13 @@ def apply_delivery(spark: SparkSession, root: str, raw_base, delivered: DataFram
     touched_path = f"{root}/touched/delivery={k:05d}/attempt={uuid.uuid4().hex[:12]}"
     write_new_table(touched_businesses(delivery), touched_path)
     touched = read_table(spark, touched_path)
-    current = history_view(spark, root, upto=k - 1)
+    current = history_view(spark, root, upto=k - 1, versions=versions)
     cols = current.columns
-    previous = current.join(touched, "business_id", "left_semi").select(*cols)
+    # Both inputs of the merge are read by several of its branches; each is
+    # computed once into a small table (proportional to the touched businesses).
+    previous = reliable_copy(current.join(touched, "business_id", "left_semi").select(*cols), "previous")
     reviews = reviews_with_deliveries(raw_base.review, delivered.where(F.col("batch_no") <= k))
-    fresh = touched_wide_rows(spark, root, reviews, touched)
+    fresh = reliable_copy(touched_wide_rows(spark, root, reviews, touched), "fresh")
     applied = H.scd2_apply(previous, fresh, WIDE_KEY, delivery_day(k), validate_as_of=False)
     write_version(applied.history.select(*cols), root, k)
 
