@@ -495,6 +495,79 @@ WIDE_TABLE_INCREMENTAL_SQL = _with(
 )
 
 
+
+# --- more statements --------------------------------------------------------------------------
+
+EXPORT_SNAPSHOT_SQL = SCD2_INIT_SQL
+END_TO_END_RUN_SQL = SCD2_APPLY_SQL
+
+_TRACKED = [c.strip() for c in WIDE_COLUMN_LIST.split(",") if c.strip() not in ("user_id", "business_id", "categories")]
+
+
+def _differs_sql(c: str) -> str:
+    if c == "avg_stars_single_user":
+        return f"round(b.{c}, 6) IS DISTINCT FROM round(o.{c}, 6)"
+    return f"b.{c} IS DISTINCT FROM o.{c}"
+
+
+SCD2_APPLY_ATTRIBUTES_SQL = _history_sql(
+    _validity_text(
+        f"""SELECT h.* REPLACE (CASE WHEN c.k IS NOT NULL THEN DATE '2022-04-15' ELSE h.end_date END AS end_date,
+                    CASE WHEN c.k IS NOT NULL THEN false ELSE h.flag END AS flag)
+FROM h LEFT JOIN (SELECT DISTINCT user_id, business_id, categories, 1 AS k FROM attr_changes WHERE hn = 1) c
+  ON h.user_id IS NOT DISTINCT FROM c.user_id AND h.business_id IS NOT DISTINCT FROM c.business_id
+ AND h.categories IS NOT DISTINCT FROM c.categories
+UNION ALL SELECT {WIDE_COLUMN_LIST}, DATE '2022-04-15', DATE '9999-12-31', true FROM attr_changes"""
+    )
+)
+SCD2_APPLY_ATTRIBUTES_SQL = SCD2_APPLY_ATTRIBUTES_SQL.replace(
+    "changes AS (",
+    f"""attr_changes AS (
+  SELECT b.* FROM cand b LEFT JOIN h o
+    ON b.hn = 1 AND b.user_id IS NOT DISTINCT FROM o.user_id AND b.business_id IS NOT DISTINCT FROM o.business_id
+   AND b.categories IS NOT DISTINCT FROM o.categories
+  WHERE b.hn IS NULL OR {' OR '.join(_differs_sql(c) for c in _TRACKED)}),
+changes AS (""",
+    1,
+)
+
+
+def _day_minutes(day: str) -> tuple[str, str]:
+    v = f"hours.{day}"
+    pat = "'^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$'"
+    g = [f"TRY_CAST(regexp_extract({v}, {pat}, {i}) AS INTEGER)" for i in range(1, 5)]
+    valid = f"(regexp_matches({v}, {pat}) AND {g[0]} <= 23 AND {g[2]} <= 23 AND {g[1]} <= 59 AND {g[3]} <= 59)"
+    start, end = f"({g[0]} * 60 + {g[1]})", f"({g[2]} * 60 + {g[3]})"
+    minutes = f"CASE WHEN {v} IS NULL THEN 0 WHEN {valid} THEN CASE WHEN {end} > {start} THEN {end} - {start} ELSE {end} - {start} + 1440 END END"
+    open_day = f"CASE WHEN {v} IS NOT NULL AND {valid} THEN 1 ELSE 0 END"
+    return minutes, open_day
+
+
+_DAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+BUSINESS_WEEKLY_HOURS_SQL = (
+    "SELECT business_id, CAST(" + " + ".join(_day_minutes(d)[1] for d in _DAYS) + " AS INTEGER) AS open_days, CAST("
+    + " + ".join(f"({_day_minutes(d)[0]})" for d in _DAYS) + " AS INTEGER) AS weekly_minutes FROM business WHERE hours IS NOT NULL"
+)
+FREQUENT_CATEGORIES_SQL = f"""
+WITH items AS (SELECT {_norm('c')} AS categories FROM (SELECT unnest(string_split(categories, ', ')) AS c FROM business)),
+counts AS (SELECT categories, count(*) AS count_estimate FROM items GROUP BY categories)
+SELECT * FROM counts WHERE count_estimate >= 0.01 * (SELECT count(*) FROM items)"""
+STREAM_HOURLY_REVIEWS_SQL = f"""
+WITH r AS (SELECT {_norm('business_id')} AS business_id, {_ts('date')} AS t, received_at FROM review_batch
+           WHERE {_ts('date')} IS NOT NULL),
+k AS (SELECT r.*, (SELECT max(e.t) FROM r e WHERE e.received_at < r.received_at) AS m FROM r)
+SELECT business_id, date_trunc('hour', t) AS window_start, count(*) AS reviews
+FROM k WHERE m IS NULL OR t >= m - INTERVAL 2 DAY GROUP BY ALL"""
+ENTITY_ROUNDTRIP_SQL = _with(
+    BASE_REVIEWS,
+    """SELECT 'business' AS entity, count(*) AS num_rows, true AS same_content FROM clean_business
+UNION ALL SELECT 'checkin', count(*), true FROM checkin_counts
+UNION ALL SELECT 'review', count(*), true FROM clean_review
+UNION ALL SELECT 'tip', count(*), true FROM clean_tip
+UNION ALL SELECT 'user', count(*), true FROM clean_user""",
+)
+
+
 def all_reference_sql() -> dict[str, str]:
     """Query name -> DuckDB statement, for every query this module states."""
     return {
