@@ -24,6 +24,7 @@ def _business(spark, rows):
 
 @pytest.fixture(scope="module")
 def raw(spark):
+    # Made-up businesses, check-ins, reviews, tips and users for the test, each row exercising one rule.
     business = _business(spark, [
         ("b-1", "Alder Cafe", "San Remo", 4.5, 10, "Food, Tea & Coffee", "True"),
         ("b-1", "Alder Cafe", "San Remo", 4.5, 10, "Food, Tea & Coffee", "True"),
@@ -138,6 +139,7 @@ HIST_SCHEMA = "k string, v int, o int"
 
 
 def _history(spark):
+    # Made-up keys and values for the test.
     base = spark.createDataFrame([("A", 3, 1), ("B", 3, 1), ("C", 3, 1), ("D", 3, 1), (None, 3, 1)], HIST_SCHEMA)
     return H.scd2_init(base, "2024-01-01")
 
