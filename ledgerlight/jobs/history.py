@@ -91,10 +91,10 @@ def scd2_apply_attributes(spark: SparkSession, raw_dir: str) -> DataFrame:
 #
 # Layout under a history root:  history/delivery=<k>/attempt=<id>/  (Parquet, with _SUCCESS)
 # Version 0 holds the whole base history. Version k holds the complete history
-# rows of the businesses delivery k named (every row of a business depends only
-# on that business). The current history takes, for each business, the rows of
-# the latest committed version holding it. A delivery's work and its write are
-# therefore proportional to the businesses it touches, not to the whole table.
+# rows of the (user, business) pairs delivery k named. The current history
+# takes, for each pair, the rows of the latest committed version holding it. A
+# delivery's write is therefore proportional to the pairs it touches, not to
+# the whole table or to every row of a busy business.
 # An attempt that did not commit (no _SUCCESS) is ignored, and a retry writes a
 # new attempt folder, so no partial output is ever read or overwritten.
 
@@ -129,10 +129,9 @@ def write_version(df: DataFrame, root: str, k: int) -> None:
 def history_view(spark: SparkSession, root: str, upto: int | None = None, versions: dict[int, str] | None = None) -> DataFrame:
     """The history as of version ``upto`` (default: the latest committed one).
 
-    Each business's rows come from the latest version holding it; the
-    latest version per business is a grouped ``max`` joined back on the
-    business (an inner join, which adaptive execution can split for a hot
-    business).
+    Each (user, business) pair's rows come from the latest version holding
+    the pair (NULL users form their own pair per business); the latest
+    version per pair is a grouped ``max`` joined back null-safely.
     """
     found = versions if versions is not None else committed_versions(spark, root)
     chosen = sorted((k, p) for k, p in found.items() if upto is None or k <= upto)
@@ -145,9 +144,21 @@ def history_view(spark: SparkSession, root: str, upto: int | None = None, versio
     cols = [c for c in rows.columns if c != "_version"]
     if len(frames) == 1:
         return rows.select(*cols)
-    latest = rows.groupBy("business_id").agg(F.max("_version").alias("_latest"))
-    return rows.join(latest, (rows["business_id"] == latest["business_id"]) & (rows["_version"] == latest["_latest"]),
-                     "left_semi").select(*cols)
+    latest = rows.groupBy(*PAIR).agg(F.max("_version").alias("_latest"))
+    return rows.join(latest, _pair_match(rows, latest) & (rows["_version"] == latest["_latest"]), "left_semi").select(*cols)
+
+
+PAIR = ["user_id", "business_id"]
+
+
+def _pair_match(left: DataFrame, right: DataFrame):
+    return left["user_id"].eqNullSafe(right["user_id"]) & (left["business_id"] == right["business_id"])
+
+
+def touched_pairs(delivery: DataFrame) -> DataFrame:
+    """Normalised (user, business) pairs of the valid records of a delivery."""
+    rows = E.review_rows(delivery.drop("batch_no", "received_at").withColumn("src_file", F.lit(None).cast("string")))
+    return rows.where(E.valid_review_filter()).select(*PAIR).distinct()
 
 
 def delivery_numbers(batch: DataFrame) -> list[int]:
@@ -200,10 +211,13 @@ def touched_wide_rows(spark: SparkSession, root: str, reviews: DataFrame, touche
 def apply_delivery(spark: SparkSession, root: str, raw_base, delivered: DataFrame, k: int) -> None:
     """Apply delivery ``k`` to the committed history and commit version ``k``.
 
-    ``delivered`` holds the records of every delivery so far. Only the
-    businesses named by delivery ``k`` can change: their wide rows are
-    recomputed from base reviews plus deliveries up to ``k`` and merged with
-    their current history rows; the version holds their complete new rows.
+    ``delivered`` holds the records of every delivery so far. A wide row can
+    change only when its (user, business) pair gains a valid record: its
+    latest review time can only grow then, and a change is decided by that
+    time alone. So the wide rows of the pairs the delivery names are
+    recomputed (from base reviews plus deliveries up to ``k``, over their
+    businesses) and merged with those pairs' current rows; the version holds
+    their complete new rows, and every other row is left where it is.
     Deliveries are applied in ascending order, each on a later day, so the
     day of ``k`` can never precede an open row's start.
     """
@@ -212,18 +226,20 @@ def apply_delivery(spark: SparkSession, root: str, raw_base, delivered: DataFram
     if done and delivery_day(k) < delivery_day(max(done)):
         raise ValueError(f"delivery {k} is older than the last applied delivery {max(done)}")
     delivery = delivered.where(F.col("batch_no") == k)
-    # The touched ids are written once and read back, so every join against
+    # The touched pairs are written once and read back, so every join against
     # them sees their real size and becomes a broadcast when they are small.
-    touched_path = f"{root}/touched/delivery={k:05d}/attempt={uuid.uuid4().hex[:12]}"
-    write_new_table(touched_businesses(delivery), touched_path)
-    touched = read_table(spark, touched_path)
+    pairs_path = f"{root}/touched/delivery={k:05d}/attempt={uuid.uuid4().hex[:12]}"
+    write_new_table(touched_pairs(delivery), pairs_path)
+    pairs = read_table(spark, pairs_path)
+    touched = pairs.select("business_id").distinct()
     current = history_view(spark, root, upto=k - 1, versions=versions)
     cols = current.columns
     # Both inputs of the merge are read by several of its branches; each is
-    # computed once into a small table (proportional to the touched businesses).
-    previous = reliable_copy(current.join(touched, "business_id", "left_semi").select(*cols), "previous")
+    # computed once into a small table (proportional to the touched pairs).
+    previous = reliable_copy(current.join(pairs, _pair_match(current, pairs), "left_semi").select(*cols), "previous")
     reviews = reviews_with_deliveries(raw_base.review, delivered.where(F.col("batch_no") <= k))
-    fresh = reliable_copy(touched_wide_rows(spark, root, reviews, touched), "fresh")
+    wide = touched_wide_rows(spark, root, reviews, touched)
+    fresh = reliable_copy(wide.join(pairs, _pair_match(wide, pairs), "left_semi").select(*WIDE_COLUMNS), "fresh")
     applied = H.scd2_apply(previous, fresh, WIDE_KEY, delivery_day(k), validate_as_of=False)
     write_version(applied.history.select(*cols), root, k)
 
