@@ -103,3 +103,26 @@ def test_roundtrip_entities(spark, sf0001):
 
     rows = entity_roundtrip(spark, sf0001).collect()
     assert all(r.same_content for r in rows) and len(rows) == 5
+
+
+def test_as_of_view_has_no_repeated_key_outside_set_aside(spark, sf0001, full_history):
+    import datetime as dt
+
+    hist, _ = full_history
+    view = H.history_as_of(hist, dt.date(2022, 2, 20))
+    repeated = H.repeated_keys(J.base_history(spark, sf0001), WIDE_KEY)
+    assert H.repeated_keys(_without_keys(view, repeated), WIDE_KEY).count() == 0
+
+
+def test_changes_between_pairs_updates_with_older_times(full_history):
+    import datetime as dt
+
+    hist, _ = full_history
+    changes = H.changes_between(hist, WIDE_KEY, dt.date(2022, 1, 19), dt.date(2022, 4, 30)).collect()
+    assert changes
+    for r in changes:
+        assert r.change in ("inserted", "updated")
+        if r.change == "updated":
+            assert r.previous_latest_review_date is None or r.previous_latest_review_date < r.latest_review_date
+        else:
+            assert r.previous_latest_review_date is None
