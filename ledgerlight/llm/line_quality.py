@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.common import Stored
+
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
 
@@ -135,9 +137,12 @@ def removed_lines(
     docs: DataFrame, limits: LineLimits = LineLimits(), key: str = "doc_id", host: str = "source", text: str = "text"
 ) -> DataFrame:
     """``key``, ``removed`` (hashes of the document's boilerplate lines) and ``removed_words``, for documents that have any."""
-    lines = document_lines(docs, key, host, text)
-    found = lines.join(boilerplate_lines(lines, limits), ["host", "line"])
-    return found.groupBy(F.col("key").alias(key)).agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words"))
+    lines = Stored(document_lines(docs, key, host, text), "lines")
+    found = lines.df.join(boilerplate_lines(lines.df, limits), ["host", "line"])
+    per_doc = found.groupBy(F.col("key").alias(key)).agg(F.collect_set("line").alias("removed"), F.sum("words").alias("removed_words"))
+    removed = Stored(per_doc, "removed")
+    lines.drop()
+    return removed.df
 
 
 def judge_documents(

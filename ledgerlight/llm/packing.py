@@ -8,6 +8,7 @@ ranks of a length go where, and Spark deals the documents out by it.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
@@ -19,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,34 +29,108 @@ from ledgerlight.llm.common import Stored
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY, END_ID = 4096, 1
 #: Distinct words remembered in a worker before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Letters, digits and signs of Latin scripts, on which Python and the tokenizer agree about white space and words.
 PLAIN = re.compile("[\t\n\r -~¡-¬®-įı-ſ‐-‧‰-⁞€]*")
 
 
+#: How the tokenizer cuts words, as stated in its file.
+WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+
+class WordMerger:
+    """Byte-pair merging of many words at once: each step merges the best-ranked pair of every word that has one."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        vocabulary = model["vocab"]
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        pairs = np.array([(vocabulary[a], vocabulary[b]) for a, b in merges], np.int64)
+        self.size = len(vocabulary)
+        keys = pairs[:, 0] * self.size + pairs[:, 1]
+        self.ranks = np.argsort(keys, kind="stable")
+        self.keys = keys[self.ranks]
+        self.merged = np.array([*[vocabulary[a + b] for a, b in merges], -1], np.int64)
+        # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = iter(range(256, 512))
+        signs = [chr(b if b in printable else next(others)) for b in range(256)]
+        self.inner = np.array([vocabulary[c] for c in signs])
+        self.final = np.array([vocabulary[c + model["end_of_word_suffix"]] for c in signs])
+
+    def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of ids; pairs that don't merge have the highest."""
+        wanted = a * self.size + b
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where((self.keys[at] == wanted) & (b >= 0), self.ranks[at], len(self.keys))
+
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, which must not be empty, as little-endian unsigned 32-bit numbers."""
+        out = [b""] * len(words)
+        sizes = np.array([len(w) for w in words])
+        order = np.argsort(sizes, kind="stable")
+        for start in range(0, len(order), 8192):
+            rows = order[start : start + 8192]
+            width = int(sizes[rows[-1]]) + 1
+            columns = np.arange(width)
+            data = np.frombuffer(b"".join([words[i].ljust(width, b"\0") for i in rows]), np.uint8).reshape(-1, width)
+            ends = sizes[rows, None] - 1
+            ids = np.where(columns < ends, self.inner[data], np.where(columns == ends, self.final[data], -1))
+            ranks = np.concatenate([self._rank(ids[:, :-1], ids[:, 1:]), np.full((len(rows), 1), len(self.keys))], axis=1)
+            while len(rows):
+                place = ranks.argmin(axis=1)
+                best = ranks[np.arange(len(rows)), place]
+                done = best == len(self.keys)
+                if done.any():
+                    finished = ids[done]
+                    counts = (finished >= 0).sum(axis=1)
+                    blob, at = finished[finished >= 0].astype("<u4").tobytes(), 0
+                    for i, n in zip(rows[done].tolist(), counts.tolist(), strict=True):
+                        out[i] = blob[at : at + 4 * n]
+                        at += 4 * n
+                    rows, ids, ranks, place, best = (x[~done] for x in (rows, ids, ranks, place, best))
+                    if not len(rows):
+                        break
+                each = np.arange(len(rows))
+                moved = np.minimum(columns + (columns > place[:, None]), width - 1)
+                ids, ranks = np.take_along_axis(ids, moved, axis=1), np.take_along_axis(ranks, moved, axis=1)
+                ids[each, place] = self.merged[best]
+                ranks[each, place] = self._rank(ids[each, place], ids[each, place + 1])
+                before = np.maximum(place - 1, 0)
+                ranks[each, before] = np.where(place > 0, self._rank(ids[each, before], ids[each, place]), ranks[each, before])
+        return out
+
+
 class WordTokenizer:
-    """Ids of whole texts from ids of their words, as the tokenizer never joins across white space."""
+    """Ids of whole texts from ids of their words, as the tokenizer never joins across white space.
+
+    Texts with signs on which Python and the tokenizer may disagree go to the tokenizer itself.
+    """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.merger = Tokenizer.from_file(path), WordMerger(path)
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _exact(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if "<|" in text or not PLAIN.fullmatch(text):
-            return self._exact(text)
-        known = self.known
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        known, parts = self.known, self.parts
         if len(known) > REMEMBERED:
             known.clear()
-        words = (text if text.isascii() else unicodedata.normalize("NFC", text)).split()
-        for word in set(words).difference(known):
-            known[word] = self._exact(word)
-        return b"".join([known[w] for w in words])
+            parts.clear()
+        plain = [PLAIN.fullmatch(t) is not None and "<|" not in t for t in texts]
+        words = [(t if t.isascii() else unicodedata.normalize("NFC", t)).split() if p else None for t, p in zip(texts, plain, strict=True)]
+        cut = {w: WORD_PARTS.findall(w.lower()) for w in set().union(*filter(None, words)).difference(known)}
+        fresh = list(set().union(*cut.values()).difference(parts))
+        parts.update(zip(fresh, self.merger.encode([p.encode() for p in fresh]), strict=True))
+        known.update((w, b"".join([parts[p] for p in found])) for w, found in cut.items())
+        return [self._exact(t) if own is None else b"".join([known[w] for w in own]) for t, own in zip(texts, words, strict=True)]
 
 
 @lru_cache(2)
@@ -62,6 +138,18 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _encoded(tokenizer: WordTokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """Ids of each text, tokenized in groups of about 4 million characters; null texts are empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size > 4_000_000:
+            yield from tokenizer.encode(group)
+            group, size = [], 0
+    yield from tokenizer.encode(group)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer: str | None = None, key: str = "doc_id", text: str = "text",
     capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = True,
@@ -95,8 +183,8 @@ def token_pieces(
                     columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)))
                 return pa.RecordBatch.from_arrays(columns, ["key", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
 
-            for i in range(len(texts)):
-                data = own.encode(texts[i].as_py() or "") + end
+            for i, data in enumerate(_encoded(own, texts)):
+                data += end
                 for piece, at in enumerate(range(0, len(data), 4 * capacity)):
                     part = data[at : at + 4 * capacity]
                     taken.append(i)

@@ -26,7 +26,7 @@ SPACE = "▁"
 #: A space belongs to what follows. Pieces never cross from a character to a space or a line end.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 #: Distinct chunks remembered in a worker before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class PieceCodec:
@@ -58,11 +58,41 @@ class PieceCodec:
         for piece in self.ids:
             self.matcher.add_word(piece, len(piece))
         self.matcher.make_automaton()
+        #: For each piece the next shorter one that it starts with; single characters have none.
+        self.shorter = {
+            p: next((p[:n] for n in range(len(p) - 1, 1, -1) if p[:n] in self.ids), p[0]) for p in self.ids if len(p) > 1
+        }
         self.known: dict[str, tuple[int, ...]] = {}
-        self.fits = lru_cache(200_000)(lambda a, b: self.merged(a + b) == [a, b])
+        self.fitting: dict[tuple[str, str], bool] = {}
+
+    def fits(self, a: str, b: str) -> bool:
+        """Whether two neighbouring pieces come out unchanged when their text is merged by itself."""
+        found = self.merged(a + b) == [a, b]
+        if len(self.fitting) > REMEMBERED:
+            self.fitting.clear()
+        self.fitting[a, b] = found
+        return found
 
     def merged(self, text: str) -> list[str]:
         """Pieces by merging alone: always the pair with the best score, of equal ones the leftmost."""
+        if len(text) > 40:
+            return self._merged_long(text)
+        symbols, scores = list(text), self.scores
+        ranks = [scores.get(a + b) for a, b in zip(symbols, symbols[1:], strict=False)]
+        while True:
+            best = max((r for r in ranks if r is not None), default=None)
+            if best is None:
+                return symbols
+            i = ranks.index(best)
+            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = scores.get(symbols[i] + symbols[i + 1])
+            if i:
+                ranks[i - 1] = scores.get(symbols[i - 1] + symbols[i])
+
+    def _merged_long(self, text: str) -> list[str]:
+        """The same with a queue, for texts in which looking at every pair again would take long."""
         symbols, after = list(text), list(range(1, len(text) + 1))
         before = list(range(-1, len(text) - 1))
         queue: list[tuple[float, int, str]] = []
@@ -90,31 +120,29 @@ class PieceCodec:
 
     def pieces(self, text: str) -> list[str]:
         """Pieces of a chunk by longest matches and steps back."""
-        size = len(text)
-        sizes: list[list[int]] = [[] for _ in text]
-        for end, length in self.matcher.iter(text):
-            sizes[end - length + 1].append(length)
-        for at, found in enumerate(sizes):
-            found.sort()
-            if not found or found[0] != 1:
-                found.insert(0, 1)
-        failed, out, at = bytearray(size + 1), [], 0
-        options = [list(sizes[0])]
-        while at < size:
-            here = options[-1]
-            while here:
-                piece = text[at : at + here.pop()]
-                if not failed[at + len(piece)] and (not out or self.fits(out[-1], piece)):
-                    out.append(piece)
-                    at += len(piece)
-                    options.append(list(sizes[at]) if at < size else [])
-                    break
-            else:
-                if not out:
-                    return self.merged(text)
-                failed[at] = 1
-                options.pop()
-                at -= len(out.pop())
+        longest = [1] * len(text)
+        for end, size in self.matcher.iter(text):
+            longest[end - size + 1] = size
+        shorter, fitting = self.shorter, self.fitting
+        failed = bytearray(len(text) + 1)
+        out: list[str] = []
+        at, last = 0, None
+        while at < len(text):
+            piece = text[at : at + longest[at]]
+            while failed[at + len(piece)] or (
+                last is not None and not (fitting[last, piece] if (last, piece) in fitting else self.fits(last, piece))
+            ):
+                piece = shorter.get(piece)
+                while piece is None:
+                    if not out:
+                        return self.merged(text)
+                    failed[at] = 1
+                    last = out.pop()
+                    at -= len(last)
+                    piece, last = shorter.get(last), out[-1] if out else None
+            out.append(piece)
+            at += len(piece)
+            last = piece
         return out
 
     def chunk_ids(self, chunk: str) -> tuple[int, ...]:
