@@ -18,7 +18,9 @@ class Stored:
     """A table written once to the shared checkpoint folder, to be read by several later steps.
 
     It survives lost executors and cuts the lineage. ``drop`` removes the files
-    once nothing reads them any more.
+    once nothing reads them any more. Spark keeps the shuffle files of finished
+    jobs until the driver collects its garbage, so that is asked for here: else
+    those of all steps would fill the executors' disks.
     """
 
     def __init__(self, df: DataFrame, label: str) -> None:
@@ -26,6 +28,7 @@ class Stored:
         self.path = run_folder(self.spark, label)
         write_table(df, self.path)
         self.df = read_table(self.spark, self.path, schema=df.schema)
+        self.spark.sparkContext._jvm.System.gc()
 
     def drop(self) -> None:
         delete_own_path(self.spark, self.path)

@@ -33,6 +33,8 @@ PLACE_BITS = 28
 RUN_BYTES, MERGE_BYTES = 48_000_000, 32_000_000
 #: Groups of up to this many different suffixes are compared pair by pair, others through hashes of their strings.
 PAIRED = 8
+#: Suffixes of a larger group that are looked at together, to tell which of their strings can repeat at all.
+TOGETHER = 4096
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -184,7 +186,8 @@ def _runs(merges: int) -> Callable:
 class _Suffix:
     """A distinct suffix with the text around it: bytes from the anchor on, and those before it, last first."""
 
-    def __init__(self, string: bytes) -> None:
+    def __init__(self, string: bytes, shared: int) -> None:
+        self.shared = shared
         size = int.from_bytes(string[-4:-2], "big")
         self.right, self.left = string[:size], string[size:-4]
         self.keys: list = []
@@ -214,41 +217,52 @@ def _repeats(key_type: pa.DataType) -> Callable:
                         if left + right >= SPAN:
                             cover(s, left, right)
 
-        def strings(s: _Suffix) -> None:
-            """Every string of a suffix by two hashes, to be counted over the whole group."""
-            if len(s.keys) > 1:
+        def strings(s: _Suffix, left: int, right: int) -> None:
+            """Strings within so many bytes before and after the anchor by two hashes, to be counted over the whole group."""
+            alone = len(s.keys) == 1
+            if not alone:
                 cover(s, len(s.left), len(s.right))
-            data = np.frombuffer(s.left[::-1] + s.right, np.uint8)
+            if left + right < SPAN:
+                return
+            data = np.frombuffer(s.left[:left][::-1] + s.right[:right], np.uint8)
             starts = np.arange(len(data) - SPAN + 1)
             first, second = (SpanHash(data, b)(starts, starts + SPAN).view(np.int64).tolist() for b in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
-            alone = len(s.keys) == 1
-            for i, a, b in zip(range(s.places[0] - len(s.left), s.places[0] + 1), first, second, strict=False):
+            for i, a, b in zip(range(s.places[0] - left, s.places[0] + 1), first, second, strict=False):
                 out.append((s.keys[0] if alone else None, i, i + SPAN, a, b, not alone))
 
+        def hashed(group: list[_Suffix], after: int, whole: bool) -> None:
+            """A string repeats only as far as its suffix agrees with a neighbour: after the anchor in this order, before it in that of the left sides."""
+            reach = [s.shared for s in group[1:]] + [after]
+            lefts = [len(s.left) for s in group]
+            if whole:
+                order = sorted(range(len(group)), key=lambda i: group[i].left)
+                near = [common_prefix(group[i].left, group[j].left) for i, j in zip(order, order[1:], strict=False)]
+                for i, a, b in zip(order, [0, *near], [*near, 0], strict=True):
+                    lefts[i] = max(a, b)
+            for s, left, right in zip(group, lefts, reach, strict=True):
+                strings(s, left, min(max(s.shared, right), len(s.right)))
+
+        def finish(group: list[_Suffix], whole: bool, after: int = 0) -> None:
+            if whole and len(group) <= PAIRED:
+                pairwise(group)
+            else:
+                hashed(group, after, whole)
+
         group: list[_Suffix] = []
-        wide = False
+        whole, last = True, b""
         for shared, string, (keys, places) in LoserTree(runs):
             if not group or shared < len(string) or len(string) != len(last):
                 if shared < SHARED:
-                    if not wide:
-                        pairwise(group)
-                    else:
-                        strings(group[-1])
-                    group, wide = [], False
-                elif wide:
-                    strings(group.pop())
-                elif len(group) == PAIRED:
-                    for s in group:
-                        strings(s)
-                    group, wide = [], True
-                group.append(_Suffix(string))
+                    finish(group, whole)
+                    group, whole = [], True
+                elif len(group) == TOGETHER:
+                    finish(group, False, shared)
+                    group, whole = [], False
+                group.append(_Suffix(string, shared))
             last = string
             group[-1].keys += keys
             group[-1].places += places
-        if wide:
-            strings(group[-1])
-        else:
-            pairwise(group)
+        finish(group, whole)
         columns = list(zip(*out, strict=True)) or [[]] * 6
         kinds = (key_type, pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["key", "start", "end", "h1", "h2", "several"])
@@ -282,6 +296,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     per_doc = Stored(
         found.df.join(twice, "prefix").groupBy("key").agg(F.collect_list(F.struct("prefix", "place", "first", "last")).alias("found")), "shared"
     )
+    found.drop()
     suffixes = per_doc.df.agg(F.sum(F.size("found"))).first()[0] or 0
     merges = 1 + suffixes * (SPAN + PLACES) // MERGE_BYTES
     runs = rows.join(per_doc.df, "key").mapInArrow(
@@ -307,7 +322,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                concat(a, array(struct(s.start as start, s.end as end)))))"""
     )
     spans = Stored(covered.groupBy(F.col("key").alias(key)).agg(joined.alias("spans")), "spans")
-    for table in (found, per_doc, merged):
+    for table in (per_doc, merged):
         table.drop()
     return spans.df
 

@@ -180,12 +180,14 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     null. An empty table gives no rows.
     """
     sketches = Stored(document_sketches(docs, key, text, similarity), "sketches")
-    nodes = sketches.df.where("node is not null").groupBy("node").agg(F.min("key").alias("first"))
+    sizes = Stored(sketches.df.select("key", "n_shingles", "node"), "sizes")
+    nodes = sizes.df.where("node is not null").groupBy("node").agg(F.min("key").alias("first"))
 
     # Nodes with a key in common, each beside the smallest of them.
     keyed = sketches.df.select("node", F.explode("keys").alias("k"))
     meeting = keyed.selectExpr("k", "node as b", "first(node) over (partition by k order by node) as a").where("a <> b")
     met = Stored(meeting, "meeting")
+    sketches.drop()
     star = Stored(met.df.select("a", "b").distinct(), "pairs")
 
     wanted = star.df.select(F.col("a").alias("node")).unionByName(star.df.select(F.col("b").alias("node"))).distinct()
@@ -220,11 +222,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     of_node = Stored(grouped.join(smallest, "component").select("node", "component_id"), "components")
     out = Stored(
-        sketches.df.select("key", "n_shingles", "node").join(of_node.df, "node", "left")
+        sizes.df.join(of_node.df, "node", "left")
         .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")),
         "similar",
     )
-    for table in (sketches, met, star, sets, links, label, open_members, more, of_node):
+    for table in (sizes, met, star, sets, links, label, open_members, more, of_node):
         table.drop()
     return out.df
 
