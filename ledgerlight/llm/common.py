@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlight.sources.tables import delete_own_path, read_table, run_folder, write_table
 
@@ -34,6 +35,23 @@ class Stored:
         delete_own_path(self.spark, self.path)
 
 
+#: Bits of the map in ``likely_in``, which so takes up to 8 MB whatever the number of keys.
+MAP_BITS = 1 << 26
+
+
+def likely_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``key`` is in the column of that name of ``wanted``, and a few others, without a shuffle.
+
+    For joins that follow: long rows without a partner needn't be dealt out.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = wanted.select(bucket.alias("_bucket"), bit.alias("_bit")).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring(F.col("_marks"), (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = df.withColumns({"_bucket": bucket, "_bit": bit}).join(F.broadcast(marks), "_bucket")
+    return marked.where(byte.bitwiseAND(F.pow(F.lit(2), F.col("_bit") % 8).cast("int")) != 0).select(*df.columns)
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows of about ``SLICE_BYTES`` each, a longer text being a run of its own.
 

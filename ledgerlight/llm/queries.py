@@ -20,6 +20,7 @@ from ledgerlight.llm import (
     url_rules,
     warc,
 )
+from ledgerlight.llm.common import likely_in
 from ledgerlight.sources.tables import run_folder
 
 URL_RULES = [
@@ -92,17 +93,23 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands elsewhere too, and a digest of the rest."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     spans = repeated_spans.repeated_spans(docs)
-    kept = docs.join(spans, "doc_id", "left").withColumn("rest", repeated_spans.without_spans(F.col("text"), F.col("spans")))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return kept.select(
+    # Only texts with spans are dealt out to meet them; the others need no more than a digest.
+    whole = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.sha2(_bytes(), 256).alias("digest"))
+    rest = likely_in(docs, "doc_id", spans).join(spans, "doc_id").withColumn("rest", repeated_spans.without_spans(F.col("text"), F.col("spans")))
+    cut = rest.select("doc_id", F.octet_length("rest").alias("left"), F.size("spans").alias("n"), F.sha2("rest", 256).alias("cut_digest"))
+    return whole.join(cut, "doc_id", "left").select(
         "doc_id",
-        size.alias("n_bytes"),
-        (size - F.octet_length("rest")).alias("n_removed"),
-        F.coalesce(F.size("spans"), F.lit(0)).cast("long").alias("n_spans"),
-        F.sha2("rest", 256).alias("kept_sha256"),
+        "n_bytes",
+        (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("cut_digest", "digest").alias("kept_sha256"),
     )
 
 
+def _bytes():
+    return F.coalesce(F.col("text"), F.lit("")).cast("binary")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, read them back, and say what each capture holds.
 

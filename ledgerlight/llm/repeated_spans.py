@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.common import SpanHash, Stored, text_slices
+from ledgerlight.llm.common import SpanHash, Stored, likely_in, text_slices
 
 #: Bytes in a string that must not repeat; places that its anchor may take; bytes that all strings of an anchor share.
 SPAN, PLACES = 400, 256
@@ -299,7 +299,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found.drop()
     suffixes = per_doc.df.agg(F.sum(F.size("found"))).first()[0] or 0
     merges = 1 + suffixes * (SPAN + PLACES) // MERGE_BYTES
-    runs = rows.join(per_doc.df, "key").mapInArrow(
+    runs = likely_in(rows, "key", per_doc.df).join(per_doc.df, "key").mapInArrow(
         _runs(merges), f"merge int, shared array<int>, rest array<binary>, keys array<array<{kind}>>, places array<array<int>>"
     )
     from pyspark.sql.pandas.types import to_arrow_type

@@ -13,12 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.common import SpanHash, Stored, mix, text_slices
+from ledgerlight.llm.common import SpanHash, Stored, likely_in, mix, text_slices
 from ledgerlight.operators.graph import connected_components
 
 #: Similarity from which documents link, in hundredths, and words in a shingle.
@@ -26,6 +25,11 @@ SIMILARITY, SHINGLE = 80, 5
 #: Texts whose shingles are counted to find common ones, and how many of them must share a shingle to make it common.
 COMMON_SAMPLE, COMMON_COUNT = 10_000, 5
 
+#: Bits in the sketch that tells most pairs apart before their texts are fetched.
+SKETCH_BITS = 2048
+#: Members of a large group that meet those of another block in one task.
+GROUP_BLOCK = 512
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -88,8 +92,8 @@ def join_keys(hashes: np.ndarray, common: np.ndarray, similarity: int = SIMILARI
     A band holds sizes up to a power of two. A set uses the sketch of its own
     band and, if a smaller partner may be in the band below, of that one too.
     Common shingles are left out first, which can only lessen the difference.
-    Where that leaves too few words, the whole set is sketched as well; and
-    where even those are too few, single shingles are keys, smallest first.
+    Where that leaves too few words, single shingles are keys, smallest first;
+    where it leaves too few shingles, the whole set is treated likewise.
     """
     n = len(hashes)
     if not n:
@@ -100,18 +104,24 @@ def join_keys(hashes: np.ndarray, common: np.ndarray, similarity: int = SIMILARI
     rare = hashes[common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes] if len(common) else hashes
     keys = []
     for b in bands:
-        enough = False
-        if len(rare):
-            found, enough = sketch_keys(rare, b, needed)
-            keys.append(found)
-        if not enough:
-            found, enough = sketch_keys(hashes, b, needed)
-            keys.append(found ^ np.uint64(0x5555555555555555))
-        if not enough:
-            keys.append(mix(hashes[:needed] + np.uint64(b)))
+        for scheme, part in enumerate((rare, hashes)):
+            if len(part):
+                found, enough = sketch_keys(part, b, needed)
+                keys.append(found ^ np.uint64(scheme))
+                if enough:
+                    break
+                keys.append(mix(part[:needed] + np.uint64(2 * b + scheme)))
+                if len(part) >= needed:
+                    break
     return np.concatenate(keys)
 
 
+def bit_sketch(hashes: np.ndarray) -> np.ndarray:
+    """One bit for each of ``SKETCH_BITS`` hash values: whether an odd number of shingles has it."""
+    odd = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def common_shingles(docs: DataFrame, key: str, text: str) -> np.ndarray:
     """Shingles that many texts of a bounded sample share.
 
@@ -131,7 +141,7 @@ def common_shingles(docs: DataFrame, key: str, text: str) -> np.ndarray:
 
 
 def document_sketches(docs: DataFrame, key: str, text: str, similarity: int) -> DataFrame:
-    """``key``, ``n_shingles``, ``node`` (a hash of the whole set: copies share it, null if empty) and ``keys``.
+    """``key``, ``n_shingles``, ``node`` (a hash of the whole set: copies share it, null if empty), ``keys`` and ``bits``.
 
     Of copies in one task only the first has keys, so a text that was copied
     very often doesn't crowd its keys.
@@ -156,20 +166,75 @@ def document_sketches(docs: DataFrame, key: str, text: str, similarity: int) ->
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(nodes, pa.int64()),
                         pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate(keys).view(np.int64))),
+                        pa.array([bit_sketch(s) for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["key", "n_shingles", "node", "keys"],
+                    ["key", "n_shingles", "node", "keys", "bits"],
                 )
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(sketch, f"key {kind}, n_shingles bigint, node bigint, keys array<bigint>")
+    return rows.mapInArrow(sketch, f"key {kind}, n_shingles bigint, node bigint, keys array<bigint>, bits array<bigint>")
+
+
+def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text: str, similarity: int) -> Stored:
+    """Those of the distinct pairs (a, b) of nodes whose shingle sets are alike enough.
 
+    The bits in which two sketches differ are at most the shingles in which the
+    sets do. That rules out most pairs; only for the others are texts fetched.
+    """
+    side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits"))
+    differing = F.expr("aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+    close = pairs.join(side("a"), "a").join(side("b"), "b").where(
+        (100 * F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
+        & ((100 + similarity) * differing <= (100 - similarity) * (F.col("a_n") + F.col("b_n")))
+    )
+    near = Stored(close.select("a", "b"), "near")
+    wanted = near.df.select(F.col("a").alias("node")).unionByName(near.df.select(F.col("b").alias("node"))).distinct()
+    firsts = Stored(nodes.join(wanted, "node").select(F.col("first").alias(key), "node"), "wanted")
+    texts = likely_in(docs.select(key, text), key, firsts.df).join(firsts.df, key).select("node", F.col(text).alias("text"))
+    sets = Stored(texts.mapInArrow(_node_sets, "node bigint, shingles array<bigint>"), "shingles")
+    left = sets.df.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+    right = sets.df.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
+    both = near.df.join(left, "a").join(right, "b").withColumn("same", F.size(F.array_intersect("x", "y")))
+    enough = 100 * F.col("same") >= similarity * (F.size("x") + F.size("y") - F.col("same"))
+    links = Stored(both.where(enough).select("a", "b"), "links")
+    for table in (near, firsts, sets):
+        table.drop()
+    return links
 
-def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) of nodes whose shingle sets are alike enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.join(left, "a").join(right, "b").withColumn("same", F.size(F.array_intersect("x", "y")))
-    return both.where(100 * F.col("same") >= similarity * (F.size("x") + F.size("y") - F.col("same"))).select("a", "b")
+
+def split_pairs(members: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of nodes with a key ``k`` in common, in different components ``own``, whose sketches differ little enough.
+
+    Large groups are dealt out as pairs of blocks, and only close pairs leave
+    them, so near-copies that don't link make no rows.
+    """
+    blocks = members.groupBy("k").agg(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK).cast("int").alias("blocks"))
+    own = members.join(blocks, "k").join(nodes.select("node", "n", "bits"), "node")
+    own = own.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    groups = dealt.groupBy("k", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("node", "own", "n", "bits")).alias("m")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(0)
+            flat = lists.flatten()
+            node, own, n = (flat.field(c).to_numpy() for c in ("node", "own", "n"))
+            bits = flat.field("bits").flatten().to_numpy().reshape(len(node), -1)
+            bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            pairs = [np.zeros((0, 2), np.int64)]
+            for i, j in zip(bounds[:-1], bounds[1:], strict=True):
+                ones = np.unpackbits(np.ascontiguousarray(bits[i:j]).view(np.uint8), axis=1).astype(np.float32)
+                count = ones.sum(axis=1)
+                differing = count[:, None] + count[None, :] - 2 * (ones @ ones.T)
+                close = (100 + similarity) * differing <= (100 - similarity) * (n[i:j, None] + n[None, i:j])
+                a, b = np.nonzero(close & (own[i:j, None] != own[None, i:j]) & (node[i:j, None] < node[None, i:j]))
+                pairs.append(np.stack([node[i:j][a], node[i:j][b]], axis=1))
+            found = np.unique(np.concatenate(pairs), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
+
+    return groups.select("m").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
@@ -181,20 +246,21 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     sketches = Stored(document_sketches(docs, key, text, similarity), "sketches")
     sizes = Stored(sketches.df.select("key", "n_shingles", "node"), "sizes")
-    nodes = sizes.df.where("node is not null").groupBy("node").agg(F.min("key").alias("first"))
-
-    # Nodes with a key in common, each beside the smallest of them.
+    known = sketches.df.where("node is not null").groupBy("node")
+    nodes = Stored(known.agg(F.min("key").alias("first"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")), "nodes")
     keyed = sketches.df.select("node", F.explode("keys").alias("k"))
-    meeting = keyed.selectExpr("k", "node as b", "first(node) over (partition by k order by node) as a").where("a <> b")
-    met = Stored(meeting, "meeting")
+    shared = Stored(keyed.selectExpr("k", "node", "count(*) over (partition by k) as n").where("n > 1").distinct(), "shared")
     sketches.drop()
-    star = Stored(met.df.select("a", "b").distinct(), "pairs")
 
-    wanted = star.df.select(F.col("a").alias("node")).unionByName(star.df.select(F.col("b").alias("node"))).distinct()
-    texts = docs.join(nodes.join(wanted, "node").select(F.col("first").alias(key), "node"), key).select("node", F.col(text).alias("text"))
-    sets = Stored(texts.mapInArrow(_node_sets, "node bigint, shingles array<bigint>"), "shingles")
-    links = Stored(verified(star.df, sets.df, similarity), "links")
+    # Nodes with a key in common, each beside the one that meets most others: likely the text that they were copied from.
+    meets = shared.df.groupBy("node").agg(F.sum("n").alias("meets"))
+    ranked = shared.df.join(meets, "node").selectExpr("k", "node as b", "first(node) over (partition by k order by meets desc, node) as a")
+    met = Stored(ranked.where("a <> b"), "meeting")
+    shared.drop()
+    star = Stored(met.df.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    links = verified(star.df, nodes.df, docs, key, text, similarity)
     found = connected_components(links.df, "a", "b")
+    wanted = star.df.select(F.col("a").alias("node")).unionByName(star.df.select(F.col("b").alias("node"))).distinct()
 
     # Nodes that share a key but no component yet may still link with each other rather than with the smallest.
     label = Stored(
@@ -210,15 +276,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     members = members.select("k", F.col("a").alias("node"), F.col("a_in").alias("own")).distinct().unionByName(
         members.select("k", F.col("b").alias("node"), F.col("b_in").alias("own"))
     )
-    open_members = Stored(members, "open")
-    other = open_members.df.select("k", F.col("node").alias("b"), F.col("own").alias("b_in"))
-    rest = open_members.df.withColumnsRenamed({"node": "a", "own": "a_in"}).join(other, "k").where("a < b and a_in <> b_in")
-    rest = rest.select("a", "b").distinct().join(star.df, ["a", "b"], "left_anti")
-    more = Stored(verified(rest, sets.df, similarity), "more")
+    rest = split_pairs(members, nodes.df, similarity).distinct().join(star.df, ["a", "b"], "left_anti")
+    more = verified(rest, nodes.df, docs, key, text, similarity)
     if not more.df.isEmpty():
         found = connected_components(links.df.unionByName(more.df), "a", "b")
 
-    grouped = nodes.join(found.withColumnRenamed("vertex", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = nodes.df.select("node", "first").join(found.withColumnRenamed("vertex", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     of_node = Stored(grouped.join(smallest, "component").select("node", "component_id"), "components")
     out = Stored(
@@ -226,7 +289,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")),
         "similar",
     )
-    for table in (sizes, met, star, sets, links, label, open_members, more, of_node):
+    for table in (sizes, nodes, met, star, links, label, more, of_node):
         table.drop()
     return out.df
 
