@@ -276,7 +276,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     members = members.select("k", F.col("a").alias("node"), F.col("a_in").alias("own")).distinct().unionByName(
         members.select("k", F.col("b").alias("node"), F.col("b_in").alias("own"))
     )
-    rest = split_pairs(members, nodes.df, similarity).distinct().join(star.df, ["a", "b"], "left_anti")
+    open_members = Stored(members, "open")
+    rest = split_pairs(open_members.df, nodes.df, similarity).distinct().join(star.df, ["a", "b"], "left_anti")
     more = verified(rest, nodes.df, docs, key, text, similarity)
     if not more.df.isEmpty():
         found = connected_components(links.df.unionByName(more.df), "a", "b")
@@ -289,7 +290,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .select(F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")),
         "similar",
     )
-    for table in (sizes, nodes, met, star, links, label, more, of_node):
+    for table in (sizes, nodes, met, star, links, label, open_members, more, of_node):
         table.drop()
     return out.df
 
