@@ -81,7 +81,7 @@ def elite_years(c: str | Column) -> Column:
     items = split_list(c)
     years = F.transform(
         items,
-        lambda x: F.when(x.rlike("^[0-9]{4}$"), x.cast("int")).when(x == "20,20", F.lit(2020)),
+        lambda x: F.when(x.rlike(r"^[0-9]{4}\z"), x.cast("int")).when(x == "20,20", F.lit(2020)),
     )
     return F.filter(years, lambda y: y.isNotNull())
 

@@ -221,7 +221,7 @@ def business_geo_grid(spark: SparkSession, raw_dir: str, cell_degrees: float = 0
 def likely_duplicate_businesses(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct business ids sharing a name and address once case, spacing and punctuation are ignored."""
     def key(c: str) -> F.Column:
-        return F.regexp_replace(F.lower(F.col(c)), "[^a-z0-9]", "")
+        return F.lower(F.regexp_replace(F.col(c), "[^A-Za-z0-9]", ""))
 
     rows = (
         read(spark, raw_dir, "business")
@@ -291,7 +291,7 @@ def business_weekly_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     from ledgerlight.schemas import DAY_NAMES
 
-    pattern = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})$"
+    pattern = r"^([0-9]{1,2}):([0-9]{1,2})-([0-9]{1,2}):([0-9]{1,2})\z"
     rows = read(spark, raw_dir, "business").where(F.col("hours").isNotNull())
 
     def day_minutes(day: str) -> tuple[F.Column, F.Column]:

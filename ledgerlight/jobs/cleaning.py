@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.functions import parse_utc_timestamp
 from ledgerlight.jobs.common import load_raw, read
 from ledgerlight.operators.audit import dataset_profile, observe_audit, reconcile_counts, shard_counts
 from ledgerlight.operators.columns import (
@@ -19,7 +20,7 @@ from ledgerlight.operators.joins import attach_group_metric
 from ledgerlight.plans import entities as E
 from ledgerlight.plans.wide import wide_table as build_wide
 from ledgerlight.schemas import DAY_NAMES, SHARD_COLUMN
-from ledgerlight.sources.tables import read_table, run_folder, write_new_table
+from ledgerlight.sources.tables import read_table, roundtrip, run_folder, write_new_table
 
 # --- cleaned entities -------------------------------------------------------------------------
 
@@ -192,6 +193,45 @@ def review_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     return review_quarantine_rows(read(spark, raw_dir, "review")).select("review_id", "src_file", "reason")
 
 
+def review_batch_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Delivered review records that review cleaning rejects, with the first reason; a quarantine table keeps all their columns."""
+    rejected = review_quarantine_rows(read(spark, raw_dir, "review_batch"))
+    stored = roundtrip(rejected, run_folder(spark, "review_batch_quarantine"))
+    return stored.select("review_id", "batch_no", "received_at", "reason")
+
+
+#: What ``current_reviews`` returns, as DuckDB SQL.
+CURRENT_REVIEWS_SQL = r"""
+    WITH r AS (
+        SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, NULL::TIMESTAMP AS received_at FROM review
+        UNION ALL
+        SELECT review_id, user_id, business_id, stars, useful, funny, cool, text, date, received_at FROM review_batch
+    )
+    SELECT * FROM r
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY
+        CASE WHEN regexp_full_match(date, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') THEN try_cast(date AS TIMESTAMP) END DESC NULLS LAST,
+        received_at DESC NULLS LAST, stars DESC NULLS LAST, text DESC NULLS LAST, user_id DESC NULLS LAST, business_id DESC NULLS LAST,
+        useful DESC NULLS LAST, funny DESC NULLS LAST, cool DESC NULLS LAST, date DESC NULLS LAST) = 1
+"""
+
+
+def current_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each review once, in its newest version over the base table and all deliveries, written to a new table.
+
+    The latest valid date wins, then the later arrival (base rows count as
+    earliest), then the greater values, so neither the order of deliveries nor
+    repeated ones matter. Structs compare field by field, with NULL lowest and
+    NaN highest; the maximum is combined in each task before the shuffle.
+    """
+    values = ["stars", "text", "user_id", "business_id", "useful", "funny", "cool", "date"]
+    batch = read(spark, raw_dir, "review_batch").select("review_id", "received_at", *values)
+    base = read(spark, raw_dir, "review").select("review_id", F.lit(None).cast(batch.schema["received_at"].dataType).alias("received_at"), *values)
+    version = F.struct(parse_utc_timestamp("date").alias("at"), "received_at", *values)
+    newest = base.unionByName(batch).groupBy("review_id").agg(F.max(version).alias("v"))
+    columns = ["user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date", "received_at"]
+    return roundtrip(newest.select("review_id", *[f"v.{c}" for c in columns]), run_folder(spark, "current_reviews"))
+
+
 def review_bound_outliers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw reviews with stars clamped to [1, 5] and votes to [0, 100000]."""
     raw = read(spark, raw_dir, "review").select("review_id", "src_file", "stars", "useful", "funny", "cool")
@@ -240,7 +280,9 @@ def write_clean_entities(spark: SparkSession, raw_dir: str, out_dir: str) -> dic
         kept = E.filter_non_negative(observed, audited)
         write_new_table(kept.distinct() if dedup else kept, f"{out_dir}/{name}")
         audits[name] = obs.get
-        write_new_table(spark.createDataFrame([obs.get]), f"{out_dir}/{name}_audit")
+        columns = [f"{c}_{what}_count" for what in ("negative", "null") for c in audited]
+        row = spark.createDataFrame([tuple(obs.get[c] for c in columns)], ", ".join(f"`{c}` bigint" for c in columns))
+        write_new_table(row, f"{out_dir}/{name}_audit")
     write_new_table(E.checkin_counts(raw.checkin), f"{out_dir}/checkin_counts")
     return audits
 

@@ -36,15 +36,12 @@ def cast_expr(c: str | Column, target: str, source_type: str = "string", strict:
     if target not in CAST_TARGETS:
         raise ValueError(f"type {target!r} not supported; choose from {list(CAST_TARGETS)}")
     x = col_of(c)
-    if source_type == "string" and target == "timestamp":
-        parsed = parse_utc_timestamp(x)
+    parsers = {"timestamp": parse_utc_timestamp, "date": parse_utc_date, "boolean": parse_flag}
+    if source_type == "string" and target in parsers:
+        parsed = parsers[target](x)
         return parsed if not strict else F.when(x.isNull() | parsed.isNotNull(), parsed).otherwise(
-            F.raise_error(F.concat(F.lit("unparseable date-time: "), x))
+            F.raise_error(F.concat(F.lit(f"not a {target}: "), x))
         )
-    if source_type == "string" and target == "date":
-        return parse_utc_date(x)
-    if source_type == "string" and target == "boolean":
-        return parse_flag(x)
     return x.cast(target) if strict else x.try_cast(target)
 
 
@@ -136,7 +133,7 @@ def bound_outliers(df: DataFrame, bounds: Mapping[str, tuple], action: str = "dr
             x = F.col(c)
             return (
                 F.when(x < lo, F.lit(lo).cast(types[c]))
-                .when(x > hi, F.lit(hi).cast(types[c]))
+                .when((x > hi) & ~F.isnan(x) if types[c] in ("double", "float") else x > hi, F.lit(hi).cast(types[c]))
                 .otherwise(x)
             )
 

@@ -46,6 +46,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         e = small
         if not changed:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     vertices = edges.select(F.col(src).alias("vertex")).unionByName(edges.select(F.col(dst).alias("vertex"))).distinct()
     pointer = e.groupBy(F.col("u").alias("vertex")).agg(F.min("v").alias("m"))
     return vertices.join(pointer, "vertex", "left").select(
@@ -58,15 +60,15 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-6,
     max_iterations: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
     """Random-surfer scores summing to 1; mass of vertices without out-edges is spread evenly.
 
     Iterates s(v) = (1-d)/N + d * (sum of s(u)/outdeg(u) over edges u->v +
-    dangling mass / N) until the L1 change between checks falls below
-    ``tolerance``. The dangling mass and the change are single numbers per
+    dangling mass / N) until no score's relative change between checks is
+    ``tolerance`` or more. The dangling mass and the change are single numbers per
     iteration; everything else stays in DataFrames.
     """
     spark = edges.sparkSession
@@ -92,9 +94,11 @@ def pagerank(
         ranks = _reliable(ranks)
         if i % check_every == 0:
             delta = ranks.alias("a").join(previous.alias("b"), "id").agg(
-                F.sum(F.abs(F.col("a.s") - F.col("b.s")))
+                F.max(F.abs(F.col("a.s") - F.col("b.s")) / F.col("a.s"))
             ).first()[0]
             previous = ranks
             if delta is not None and delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"scores still change after {max_iterations} iterations")
     return ranks.select("id", F.col("s").alias("score"))

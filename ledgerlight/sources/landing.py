@@ -64,7 +64,11 @@ def parsed_variant(line: Column) -> Column:
 def line_status(file_name: Column, line: Column) -> Column:
     """``empty``, ``corrupt``, ``mismatch`` or ``ok`` for one line of a drop."""
     v = parsed_variant(line)
-    one_object = F.schema_of_variant(v).startswith("OBJECT") & line.rlike(r"(?s)^\s*\{.*\}\s*$")
+    # The parser stops after the first value. Inside an array or object, anything that follows it is an error.
+    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), line, F.lit("}"))
+    ).isNotNull()
+    one_object = F.schema_of_variant(v).startswith("OBJECT") & line.rlike(r"(?s)^\s*\{.*\}\s*$") & alone
     mismatch = F.lit(False)
     for name, schema in FILE_SCHEMAS.items():
         all_ok = reduce(lambda a, b: a & b, _field_checks(v, schema))

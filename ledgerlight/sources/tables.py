@@ -10,6 +10,7 @@ same code works on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 
@@ -146,6 +147,8 @@ def work_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="ledgerlight-")
