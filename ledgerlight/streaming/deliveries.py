@@ -4,7 +4,8 @@ Deliveries land as files in a landing folder; each job reads that folder as a
 file stream with a declared schema, keeps its progress in a checkpoint
 folder, and writes through ``foreachBatch`` into folders named by micro-batch
 id. A micro-batch replayed after a failure finds its folder already committed
-and skips it, so every record is applied exactly once across restarts.
+and skips it. This holds for stops between micro-batches, with each delivery
+read by one trigger; a write that was broken off must be cleared by hand.
 """
 
 from __future__ import annotations
