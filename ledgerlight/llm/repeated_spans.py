@@ -292,11 +292,13 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 )
 
     found = Stored(rows.mapInArrow(find, f"key {kind}, prefix bigint, place int, first int, last int"), "anchors")
-    twice = found.df.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix")
+    # Stored, so that the join below deals out its rows itself and a prefix with very many of them is split.
+    twice = Stored(found.df.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix"), "twice")
     per_doc = Stored(
-        found.df.join(twice, "prefix").groupBy("key").agg(F.collect_list(F.struct("prefix", "place", "first", "last")).alias("found")), "shared"
+        found.df.join(twice.df, "prefix").groupBy("key").agg(F.collect_list(F.struct("prefix", "place", "first", "last")).alias("found")), "shared"
     )
     found.drop()
+    twice.drop()
     suffixes = per_doc.df.agg(F.sum(F.size("found"))).first()[0] or 0
     merges = 1 + suffixes * (SPAN + PLACES) // MERGE_BYTES
     runs = likely_in(rows, "key", per_doc.df).join(per_doc.df, "key").mapInArrow(
