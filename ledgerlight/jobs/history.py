@@ -30,6 +30,7 @@ from ledgerlight.plans.wide import (
     wide_parts,
     wide_table,
 )
+from ledgerlight.sources.commits import StepLog
 from ledgerlight.sources.tables import (
     export_snapshot as copy_snapshot,
     reliable_copy,
@@ -178,9 +179,9 @@ def start_history(spark: SparkSession, root: str, raw) -> None:
     delivery.
     """
     parts = wide_parts(raw)
-    for name in STATIC_PARTS:
-        if not path_exists(spark, f"{root}/static/{name}/_SUCCESS"):
-            write_new_table(getattr(parts, name), f"{root}/static/{name}")
+    static = StepLog(spark, f"{root}/static")
+    if 0 not in static.committed():
+        static.write(0, {name: getattr(parts, name) for name in STATIC_PARTS})
     if 0 not in committed_versions(spark, root):
         write_version(H.scd2_init(join_wide(parts), HISTORY_START), root, 0)
 
@@ -189,7 +190,7 @@ def touched_wide_rows(spark: SparkSession, root: str, reviews: DataFrame, touche
     """Wide rows of the ``touched`` businesses over ``reviews``, using the stored static parts."""
 
     def static(name: str) -> DataFrame:
-        df = read_table(spark, f"{root}/static/{name}")
+        df = StepLog(spark, f"{root}/static").read(name, 0)
         if "business_id" not in df.columns:
             return df
         return df.join(touched, "business_id", "left_semi").select(*df.columns)

@@ -76,6 +76,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears at once or not at all."""
+    hpath, fs = _jvm_path(spark, path)
+    if not fs.createNewFile(hpath):
+        raise FileExistsError(path)
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     hsrc, fs = _jvm_path(spark, src)
     hdst, _ = _jvm_path(spark, dst)

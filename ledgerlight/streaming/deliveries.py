@@ -1,47 +1,55 @@
 """Structured Streaming jobs over review deliveries and raw file drops.
 
-Deliveries land as files in a landing folder; each job reads that folder as a
-file stream with a declared schema, keeps its progress in a checkpoint
-folder, and writes through ``foreachBatch`` into folders named by micro-batch
-id. A micro-batch replayed after a failure finds its folder already committed
-and skips it. This holds for stops between micro-batches, with each delivery
-read by one trigger; a write that was broken off must be cleared by hand.
+A delivery lands as a folder of files and, last, a manifest that names the
+folder. Jobs stream the manifests, one a trigger, and read the whole delivery
+inside the micro-batch, so the number of its files doesn't matter. Each
+micro-batch commits all that it writes, state included, in one step. One that
+was broken off is repeated from the state before it; one that was committed
+but not yet noted in the checkpoint is skipped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 from ledgerlight import schemas
 from ledgerlight.functions import normalize_id, parse_utc_timestamp
 from ledgerlight.plans import entities as E
-from ledgerlight.sources.tables import list_children, path_exists, read_table, write_new_table
+from ledgerlight.sources.commits import StepLog
+from ledgerlight.sources.tables import read_table, write_new_table, write_table
+
+MANIFEST = "batch_no bigint, path string"
 
 
 def stage_deliveries(batch: DataFrame, landing: str) -> list[int]:
-    """Write each delivery of ``batch`` to its own folder under ``landing``, in delivery order.
+    """Write each delivery of ``batch`` to its own folder under ``landing``, in delivery order, and its manifest.
 
     Stands in for an upstream system dropping one delivery at a time; the
     list of delivery numbers is one short value per weekly drop.
     """
     numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
     for k in numbers:
-        write_new_table(batch.where(F.col("batch_no") == k), f"{landing}/delivery-{k:05d}")
+        path = f"{landing}/deliveries/{k:05d}-{uuid.uuid4().hex[:12]}"
+        write_new_table(batch.where(F.col("batch_no") == k), path)
+        manifest = batch.sparkSession.range(1, numPartitions=1).select(F.lit(k).alias("batch_no"), F.lit(path).alias("path"))
+        write_table(manifest, f"{landing}/manifests/{k:05d}", "json")
     return numbers
 
 
-def delivery_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1000) -> DataFrame:
-    """The landing folder's deliveries as a stream, files taken oldest first."""
-    return (
-        spark.readStream.schema(schemas.REVIEW_BATCH)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{landing}/*")
-    )
+def for_each_delivery(spark: SparkSession, landing: str, checkpoint: str, apply: Callable[[DataFrame, int, int], None]) -> None:
+    """Call ``apply(records, delivery number, micro-batch id)`` for each new delivery, oldest manifest first."""
+    stream = spark.readStream.schema(MANIFEST).option("maxFilesPerTrigger", 1).json(f"{landing}/manifests/*")
+
+    def step(micro: DataFrame, batch_id: int) -> None:
+        for number, path in micro.collect():  # one manifest
+            apply(read_table(spark, path, schema=schemas.REVIEW_BATCH), number, batch_id)
+
+    run_until_drained(stream.writeStream.foreachBatch(step), checkpoint)
 
 
 def run_until_drained(stream_writer, checkpoint: str) -> None:
@@ -52,10 +60,6 @@ def run_until_drained(stream_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 # --- distinct reviewers per business ------------------------------------------------------------
 
 
@@ -68,112 +72,82 @@ def valid_pairs(reviews: DataFrame) -> DataFrame:
 def stream_reviewer_counts_to(spark: SparkSession, base_reviews: DataFrame, landing: str, out: str) -> DataFrame:
     """Keep distinct-reviewer counts current as deliveries stream in; return the current counts.
 
-    State is the set of (business, user) pairs seen so far, stored as a
-    table: version 0 from the base reviews, then one appended part per
-    micro-batch holding only pairs not seen before. Each micro-batch writes
-    the recounted rows of the businesses it touched to ``counts/batch=<id>``;
-    the current count of a business is its row from the latest batch.
+    State is the set of (business, user) pairs seen so far: step 0 holds those
+    of the base reviews, and each delivery adds the pairs not seen before and
+    the new counts of the businesses it touched. The current count of a
+    business is its latest one.
     """
-    state = f"{out}/pairs"
-    if not _committed(spark, f"{state}/batch=-0000001"):
+    log = StepLog(spark, out)
+    counted = F.count("user_id").cast("int").alias("num_of_user_who_reviewed")
+    if 0 not in log.committed():
         pairs = valid_pairs(base_reviews)
-        write_new_table(pairs, f"{state}/batch=-0000001")
-        write_new_table(
-            pairs.groupBy("business_id").agg(F.count("user_id").cast("int").alias("num_of_user_who_reviewed")),
-            f"{out}/counts/batch=-0000001",
-        )
+        log.write(0, {"pairs": pairs, "counts": pairs.groupBy("business_id").agg(counted)})
 
-    def apply(micro: DataFrame, batch_id: int) -> None:
-        target = f"{state}/batch={batch_id:08d}"
-        if _committed(spark, target):
+    def apply(records: DataFrame, number: int, batch_id: int) -> None:
+        if batch_id + 1 in log.committed():
             return
-        seen = read_table(spark, state)
-        fresh = valid_pairs(micro.drop("batch_no", "received_at").withColumn("src_file", F.lit(None).cast("string")))
+        fresh = valid_pairs(records.drop("batch_no", "received_at").withColumn("src_file", F.lit(None).cast("string")))
         touched = fresh.select("business_id").distinct()
-        seen_touched = seen.join(touched, "business_id", "left_semi")
-        new_pairs = fresh.join(
-            seen_touched, (fresh["business_id"] == seen_touched["business_id"])
-            & fresh["user_id"].eqNullSafe(seen_touched["user_id"]), "left_anti"
-        )
-        write_new_table(new_pairs, target)
-        counts = read_table(spark, state).join(touched, "business_id", "left_semi").groupBy("business_id").agg(
-            F.count("user_id").cast("int").alias("num_of_user_who_reviewed")
-        )
-        write_new_table(counts, f"{out}/counts/batch={batch_id:08d}")
-
-    run_until_drained(delivery_stream(spark, landing).writeStream.foreachBatch(apply), f"{out}/_checkpoint")
-    return current_counts(spark, out)
-
-
-def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Latest count of every business from the per-batch changelog."""
-    log = read_table(spark, f"{out}/counts")
-    return log.groupBy("business_id").agg(
-        F.max_by("num_of_user_who_reviewed", "batch").alias("num_of_user_who_reviewed")
+        seen = log.read("pairs").drop("step").join(touched, "business_id", "left_semi")
+        same = (fresh["business_id"] == seen["business_id"]) & fresh["user_id"].eqNullSafe(seen["user_id"])
+        counts = seen.unionByName(fresh).distinct().groupBy("business_id").agg(counted)
+        log.write(batch_id + 1, {"pairs": fresh.join(seen, same, "left_anti"), "counts": counts})
+
+    for_each_delivery(spark, landing, f"{out}/_checkpoint", apply)
+    return log.read("counts").groupBy("business_id").agg(
+        F.max_by("num_of_user_who_reviewed", "step").alias("num_of_user_who_reviewed")
     )
 
 
 # --- repeated records within seven days ---------------------------------------------------------
 
 CONTENT_COLUMNS = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
-REPEAT_WINDOW = dt.timedelta(days=7)
+REPEAT_DAYS = 7
 
 
-def keep_first_in_window(time_zone: str):
-    """State function: per content, keep a record unless the last kept copy arrived at most seven days earlier.
+def first_in_window(records: DataFrame, kept: DataFrame | None, days: int = REPEAT_DAYS) -> DataFrame:
+    """Records whose content was not kept within the ``days`` before they arrived.
 
-    Arrival times reach pandas as wall-clock values of the session time zone
-    ``time_zone``; the timeout is set on the same clock as the watermark.
+    ``kept`` holds what was kept of earlier deliveries. Equal records that
+    arrived together are reduced to one before the shuffle by content, so a
+    record repeated very often stays a short list of arrival times.
     """
-
-    def step(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = pd.Timestamp(state.get[0]) if state.exists else None
-        frame = pd.concat(list(pdfs)).sort_values("_arrival", kind="stable")
-        keep = []
-        for arrival in frame["_arrival"]:
-            if last is None or arrival - last > REPEAT_WINDOW:
-                keep.append(True)
-                last = arrival
-            else:
-                keep.append(False)
-        state.update((last.to_pydatetime(),))
-        expiry = (last + REPEAT_WINDOW).tz_localize(time_zone, ambiguous=True, nonexistent="shift_forward")
-        state.setTimeoutTimestamp(int(expiry.timestamp() * 1000) + 1)
-        out = frame[keep]
-        if len(out):
-            yield out
-
-    return step
+    rows = records.withColumn("old", F.lit(False))
+    if kept is not None:
+        since = records.agg(F.min("received_at")).first()[0]
+        if since is not None:
+            kept = kept.where(F.col("received_at") >= F.lit(since - dt.timedelta(days=days)))
+        rows = kept.select(*records.columns).withColumn("old", F.lit(True)).unionByName(rows)
+    arrivals = rows.groupBy(*CONTENT_COLUMNS, "received_at").agg(F.max("old").alias("old"), F.min("batch_no").alias("batch_no"))
+    by_content = arrivals.groupBy(*CONTENT_COLUMNS).agg(
+        F.array_sort(F.collect_list(F.struct("received_at", "old", "batch_no"))).alias("all")
+    )
+    chosen = F.expr(
+        f"""aggregate(all, slice(all, 1, 0), (a, x) -> if(
+              size(a) = 0 or x.old or x.received_at > element_at(a, -1).received_at + interval {days} days, concat(a, array(x)), a))"""
+    )
+    return (
+        by_content.select(*CONTENT_COLUMNS, F.explode(F.filter(chosen, lambda x: ~x["old"])).alias("x"))
+        .select(*CONTENT_COLUMNS, "x.batch_no", "x.received_at")
+        .select(*records.columns)
+    )
 
 
 def stream_review_dedup_to(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Drop delivered records whose equal content was kept within the previous seven days.
 
-    A custom stateful operator (``applyInPandasWithState``) keyed by content
-    keeps only the arrival time of the last kept copy; an event-time timeout
-    removes it once arrivals have moved seven days past it, so state never
-    holds more than a week of arrivals.
+    The only state is what was kept, of which a delivery reads the last seven
+    days of arrivals.
     """
-    stream = delivery_stream(spark, landing).withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    time_zone = spark.conf.get("spark.sql.session.timeZone")
-    out_schema = StructType([*schemas.REVIEW_BATCH.fields, StructField("_arrival", TimestampType())])
-    state_schema = StructType([StructField("last", TimestampType())])
-    kept = (
-        stream.withWatermark("_arrival", "1 minute")
-        .groupBy(*CONTENT_COLUMNS)
-        .applyInPandasWithState(keep_first_in_window(time_zone), out_schema, state_schema, "append", "EventTimeTimeout")
-    )
+    log = StepLog(spark, out)
 
-    def sink(micro: DataFrame, batch_id: int) -> None:
-        target = f"{out}/kept/batch={batch_id:08d}"
-        if not _committed(spark, target):
-            write_new_table(micro.drop("_arrival"), target)
+    def apply(records: DataFrame, number: int, batch_id: int) -> None:
+        done = log.committed()
+        if batch_id not in done:
+            log.write(batch_id, {"kept": first_in_window(records, log.read("kept") if done else None)})
 
-    run_until_drained(kept.writeStream.outputMode("append").foreachBatch(sink), f"{out}/_checkpoint")
-    return read_table(spark, f"{out}/kept").drop("batch")
+    for_each_delivery(spark, landing, f"{out}/_checkpoint", apply)
+    return log.read("kept").drop("step")
 
 
 # --- hourly windows with late records dropped --------------------------------------------------
@@ -221,26 +195,29 @@ def hourly_counts(records: DataFrame, carried_max, lateness: dt.timedelta = LATE
 def stream_hourly_reviews_to(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Hourly review counts per business over the delivery stream, late records dropped.
 
-    The greatest review time seen so far is carried between micro-batches in
-    a one-row table per batch; each micro-batch adds its window counts to a
-    changelog, and the result sums them per window.
+    Each delivery carries on the greatest review time and the counts of the
+    windows that are still open. A window closes, and its count is written for
+    good, once it ends before all review times that aren't late. Returns the
+    closed windows and those still open at the end.
     """
-    def apply(micro: DataFrame, batch_id: int) -> None:
-        target = f"{out}/counts/batch={batch_id:08d}"
-        if _committed(spark, target):
+    log = StepLog(spark, out)
+
+    def apply(records: DataFrame, number: int, batch_id: int) -> None:
+        done = log.committed()
+        if batch_id in done:
             return
-        done = [n for n in list_children(spark, f"{out}/max") if _committed(spark, f"{out}/max/{n}")]
-        carried = read_table(spark, f"{out}/max/{max(done)}").first()[0] if done else None
-        counts, new_max = hourly_counts(micro, carried)
-        write_new_table(counts, target)
-        write_new_table(
-            spark.createDataFrame([(new_max,)], "max_review_time timestamp"), f"{out}/max/batch={batch_id:08d}"
-        )
-
-    run_until_drained(delivery_stream(spark, landing).writeStream.foreachBatch(apply), f"{out}/_checkpoint")
-    return read_table(spark, f"{out}/counts").groupBy("business_id", "window_start").agg(
-        F.sum("reviews").cast("long").alias("reviews")
-    )
+        last = max(done, default=None)
+        counts, greatest = hourly_counts(records, log.read("greatest", last).first()[0] if done else None)
+        if done:
+            counts = counts.unionByName(log.read("open", last))
+        counts = counts.groupBy("business_id", "window_start").agg(F.sum("reviews").cast("long").alias("reviews"))
+        ended = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(greatest).cast("timestamp") - F.expr(f"INTERVAL {LATENESS.days} DAYS")
+        closed = F.coalesce(ended, F.lit(False))
+        newest = spark.createDataFrame([(greatest,)], "max_review_time timestamp")
+        log.write(batch_id, {"closed": counts.where(closed), "open": counts.where(~closed), "greatest": newest})
+
+    for_each_delivery(spark, landing, f"{out}/_checkpoint", apply)
+    return log.read("closed").drop("step").unionByName(log.read("open", max(log.committed())))
 
 
 # --- landing drops ------------------------------------------------------------------------------
@@ -252,20 +229,15 @@ def stream_landing_to(spark: SparkSession, lines_dir: str, out: str) -> DataFram
 
     stream = spark.readStream.schema(schemas.LANDING_LINES).parquet(lines_dir)
 
+    log = StepLog(spark, out)
+
     def apply(micro: DataFrame, batch_id: int) -> None:
-        status_target = f"{out}/status/batch={batch_id:08d}"
-        if _committed(spark, status_target):
+        if batch_id in log.committed():
             return
         classified = micro.transform(classify_lines)
-        for name in FILE_SCHEMAS:
-            target = f"{out}/{name.removesuffix('.json')}/batch={batch_id:08d}"
-            if not _committed(spark, target):
-                write_new_table(typed_records(classified, name), target)
-        q_target = f"{out}/quarantine/batch={batch_id:08d}"
-        if not _committed(spark, q_target):
-            write_new_table(quarantine(classified), q_target)
-        write_new_table(classified.select("line_id", "file_name", "line_no", "status"), status_target)
+        tables = {name.removesuffix(".json"): typed_records(classified, name) for name in FILE_SCHEMAS}
+        status = classified.select("line_id", "file_name", "line_no", "status")
+        log.write(batch_id, {**tables, "quarantine": quarantine(classified), "status": status})
 
     run_until_drained(stream.writeStream.foreachBatch(apply), f"{out}/_checkpoint")
-    return read_table(spark, f"{out}/status").drop("batch")
-
+    return log.read("status").drop("step")

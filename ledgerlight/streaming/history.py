@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlight.jobs import history as jobs
 from ledgerlight.jobs.common import load_raw
-from ledgerlight.sources.tables import path_exists, read_table, write_new_table
-from ledgerlight.streaming.deliveries import delivery_stream, run_until_drained
+from ledgerlight.sources.commits import StepLog
+from ledgerlight.streaming.deliveries import for_each_delivery
 
 
 def stream_history_to(spark: SparkSession, raw_dir: str, landing: str, root: str) -> DataFrame:
@@ -16,25 +15,23 @@ def stream_history_to(spark: SparkSession, raw_dir: str, landing: str, root: str
 
     Delivered records are appended to a table under ``root`` (one folder per
     delivery), which is the stream's memory of everything delivered so far.
-    A micro-batch applies its deliveries in ascending order on top of the
-    last committed history version; deliveries already committed are
-    skipped, so replaying a micro-batch after a failure changes nothing.
+    A micro-batch applies one whole delivery on top of the last committed
+    history version; a delivery already committed is skipped, so replaying a
+    micro-batch after a failure changes nothing.
     Returns the latest history.
     """
     raw = load_raw(spark, raw_dir)
     jobs.start_history(spark, root, raw)
 
-    def apply(micro: DataFrame, batch_id: int) -> None:
-        numbers = [r[0] for r in micro.select("batch_no").distinct().orderBy("batch_no").collect()]
-        for k in numbers:
-            last = max(jobs.committed_deliveries(spark, root))
-            if k <= last:
-                continue
-            target = f"{root}/delivered/delivery={k:05d}"
-            if not path_exists(spark, f"{target}/_SUCCESS"):
-                write_new_table(micro.where(F.col("batch_no") == k).drop("batch_no"), target)
-            delivered = read_table(spark, f"{root}/delivered").withColumnRenamed("delivery", "batch_no")
-            jobs.apply_delivery(spark, root, raw, delivered, k)
-
-    run_until_drained(delivery_stream(spark, landing).writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+    log = StepLog(spark, f"{root}/delivered")
+
+    def apply(records: DataFrame, number: int, batch_id: int) -> None:
+        if number <= max(jobs.committed_deliveries(spark, root)):
+            return
+        if number not in log.committed():
+            log.write(number, {"records": records.drop("batch_no")})
+        delivered = log.read("records").withColumnRenamed("step", "batch_no")
+        jobs.apply_delivery(spark, root, raw, delivered, number)
+
+    for_each_delivery(spark, landing, f"{root}/_checkpoint", apply)
     return jobs.history_view(spark, root)
