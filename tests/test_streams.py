@@ -30,7 +30,7 @@ def test_broken_off_write_is_repeated(spark, sf0001, name, monkeypatch):
 
     def fail_once(session, path):
         calls.append(path)
-        if len(calls) == 3:
+        if len(calls) == 2:
             raise OSError("lost just before the commit")
         create(session, path)
 
