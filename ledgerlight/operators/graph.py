@@ -18,6 +18,12 @@ def _reliable(df: DataFrame) -> DataFrame:
     return reliable_copy(df)
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Count and 128 bits of hashes of a set of edges, which tell whether it changed without dealing it out again."""
+    low, high = F.xxhash64("u", "v"), F.xxhash64("v", F.lit(1), "u")
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(low), F.bit_xor(high)).first())
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest vertex id of its undirected component.
 
@@ -30,21 +36,22 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v")).distinct()
     e = _reliable(e)
+    now = _digest(e)
     for _ in range(max_rounds):
         # Large star: connect every larger neighbour of u to the minimum of u's closed neighbourhood.
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
         m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = both.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where(F.col("u") != F.col("v")).distinct()
+        large = large.where(F.col("u") != F.col("v"))
         # Small star: connect u and its smaller neighbours to the minimum among them.
         oriented = large.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         m2 = oriented.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         members = oriented.unionByName(oriented.select("u", F.col("u").alias("v")))
         small = members.join(m2, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         small = _reliable(small.where(F.col("u") != F.col("v")).distinct())
-        changed = not small.exceptAll(e).isEmpty() or not e.exceptAll(small).isEmpty()
-        e = small
-        if not changed:
+        e, before = small, now
+        now = _digest(e)
+        if now == before:
             break
     else:
         raise RuntimeError(f"components still change after {max_rounds} rounds")
