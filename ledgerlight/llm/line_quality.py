@@ -16,6 +16,8 @@ from ledgerlight.llm.common import Stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\f\r"
+#: White space other than single spaces, which most texts have little of; without and with line ends.
+ODD_SPACE, ODD_SPACE_OR_END = r"[\x20\x09\x0B-\x0D]{2,}|[\x09\x0B-\x0D]", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 @dataclass(frozen=True)
@@ -71,10 +73,9 @@ def text_measures(text: str = "text") -> dict[str, Column]:
     eight-word windows).
     """
     t = f"coalesce(`{text}`, '')"
-    trimmed = F.expr(t)
-    trimmed = F.btrim(trimmed, F.lit(SPACES))
+    words = F.filter(F.split(F.regexp_replace(F.expr(t), ODD_SPACE_OR_END, " "), " "), lambda word: word != "")
     return {
-        "_words": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE)),
+        "_words": words,
         "_lines": F.filter(F.split(F.expr(t), "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != ""),
         "n_symbols": F.length(F.regexp_replace(F.expr(t), r"[^#*$%&|<>]+", "")).cast("long"),
     }
@@ -96,7 +97,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case and white space."""
+    """Hash of a line without regard to case and white space, as in ``document_lines``."""
     return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(SPACES)), SPACE, " ")))
 
 
@@ -106,9 +107,10 @@ def document_lines(docs: DataFrame, key: str, host: str, text: str) -> DataFrame
     ``body`` tells documents apart by content: it is the smallest hash of
     their lines, so that copies of a document mostly share it.
     """
-    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    plain = F.transform(F.split(F.regexp_replace(text, ODD_SPACE, " "), "\n"), lambda x: F.btrim(x))
+    words = lambda x: F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1
     counted = F.transform(
-        lines, lambda x: F.struct(line_hash(x).alias("line"), F.size(F.split(F.btrim(x, F.lit(SPACES)), SPACE)).alias("words"))
+        F.filter(plain, lambda x: x != ""), lambda x: F.struct(F.xxhash64(F.lower(x)).alias("line"), words(x).alias("words"))
     )
     per_doc = docs.select(F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("host"), counted.alias("lines"))
     return per_doc.select("key", "host", F.expr("array_min(lines.line)").alias("body"), F.explode("lines").alias("l")).select(
