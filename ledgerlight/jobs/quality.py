@@ -75,13 +75,16 @@ def _micros(ts: F.Column) -> F.Column:
 def late_batch_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Delivered records whose review time is older than one already known for the same review id.
 
-    Known times come from the base reviews (one maximum per id) and from
+    Known times come from the base reviews (one maximum per delivered id) and from
     records of the same id received strictly earlier (a running maximum over
     a window ordered by arrival, whose frame stops before the current arrival
     time, so records arriving together do not see each other).
     """
+    delivered = read(spark, raw_dir, "review_batch").select("review_id").distinct()
     base = (
         read(spark, raw_dir, "review")
+        .select("review_id", "date")
+        .join(delivered, "review_id", "left_semi")
         .select("review_id", parse_utc_timestamp("date").alias("t"))
         .groupBy("review_id")
         .agg(F.max("t").alias("base_latest"))

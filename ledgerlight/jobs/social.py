@@ -69,15 +69,15 @@ def friend_influence(spark: SparkSession, raw_dir: str) -> DataFrame:
 def friend_co_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     """For each (user, business) reviewed, how many listed friends also reviewed the business.
 
-    Friends' reviewed businesses are reached through the edge list (an
-    equi-join on the friend), then kept only where the listing user reviewed
-    the same business (a semi-join on the pair). No pairs of reviewers of a
-    business are ever formed.
+    Each user's own reviews meet their own friends list, and a friend stays
+    where that friend reviewed the business too (a semi-join on the pair). So
+    a prolific reviewer whom many users list doesn't multiply rows, and no
+    pairs of reviewers of a business are ever formed.
     """
     edges = friend_edges(spark, raw_dir)
     reviewed = E.clean_review(read(spark, raw_dir, "review")).table.where(F.col("user_id").isNotNull()).select(
         "user_id", "business_id"
     ).distinct()
-    by_friend = edges.join(reviewed.withColumnRenamed("user_id", "friend_id"), "friend_id")
-    both = by_friend.join(reviewed, ["user_id", "business_id"], "left_semi")
+    listed = reviewed.join(edges, "user_id")
+    both = listed.join(reviewed.withColumnRenamed("user_id", "friend_id"), ["friend_id", "business_id"], "left_semi")
     return both.groupBy("user_id", "business_id").agg(F.count_distinct("friend_id").alias("friends_reviewed"))

@@ -16,12 +16,15 @@ MB = 1024 * 1024
 def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256) -> dict[str, str]:
     """Settings for reading about ``input_bytes`` with ``cores`` executor cores in total.
 
-    The initial shuffle partition count gives each partition about
-    ``target_partition_mb`` of input (at least two per core); adaptive
-    execution then coalesces small partitions and splits skewed ones, so the
-    number only has to be large enough.
+    Every scan task writes a block for every shuffle partition, and the driver
+    keeps track of all of them. So scan tasks grow with the input, from
+    ``target_partition_mb`` up to four times that, once each core has 16 of
+    them. Shuffles carry only the needed columns; they start with a partition
+    for eight times ``target_partition_mb`` of input (at least two per core),
+    and adaptive execution coalesces small partitions and splits skewed ones.
     """
-    partitions = max(2 * cores, -(-input_bytes // (target_partition_mb * MB)))
+    scan_mb = min(4 * target_partition_mb, max(target_partition_mb, input_bytes // (16 * cores * MB)))
+    partitions = max(2 * cores, -(-input_bytes // (8 * target_partition_mb * MB)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -31,7 +34,7 @@ def scale_settings(input_bytes: int, cores: int, target_partition_mb: int = 256)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{target_partition_mb}m",
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.files.maxPartitionBytes": f"{scan_mb}m",
         "spark.sql.autoBroadcastJoinThreshold": "64m",
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.session.timeZone": "UTC",

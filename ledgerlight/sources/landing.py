@@ -11,6 +11,7 @@ and undeclared fields are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,13 +58,22 @@ def _field_checks(v: Column, schema: StructType, prefix: str = "$") -> list[Colu
     return checks
 
 
-def parsed_variant(line: Column) -> Column:
-    return F.try_parse_json(line)
+def with_parsed(line: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to the parsed line.
+
+    As the variable of a lambda, the parsed value can't be replaced by its
+    definition when the plan is optimised, so a line isn't parsed anew for
+    every field that is looked at.
+    """
+    return F.transform(F.array(F.try_parse_json(line)), use)[0]
 
 
 def line_status(file_name: Column, line: Column) -> Column:
     """``empty``, ``corrupt``, ``mismatch`` or ``ok`` for one line of a drop."""
-    v = parsed_variant(line)
+    return with_parsed(line, lambda v: _status(file_name, line, v))
+
+
+def _status(file_name: Column, line: Column, v: Column) -> Column:
     # The parser stops after the first value. Inside an array or object, anything that follows it is an error.
     alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).isNotNull() & F.try_parse_json(
         F.concat(F.lit('{"v":'), line, F.lit("}"))
@@ -99,8 +109,8 @@ def typed_records(classified: DataFrame, file_name: str) -> DataFrame:
     """Declared fields of the ``ok`` and ``mismatch`` lines of one file; wrong-typed fields are NULL."""
     schema = FILE_SCHEMAS[file_name]
     rows = classified.where((F.col("file_name") == file_name) & F.col("status").isin("ok", "mismatch"))
-    v = parsed_variant(F.col("line"))
-    return rows.select("line_id", *[_typed_value(v, f"$.{f.name}", f.dataType).alias(f.name) for f in schema.fields])
+    fields = lambda v: F.struct(*[_typed_value(v, f"$.{f.name}", f.dataType).alias(f.name) for f in schema.fields])
+    return rows.select("line_id", with_parsed(F.col("line"), fields).alias("record")).select("line_id", "record.*")
 
 
 def quarantine(classified: DataFrame) -> DataFrame:

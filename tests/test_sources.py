@@ -56,7 +56,9 @@ def test_shard_reconcile_totals(spark, sf0001):
 
 def test_scale_settings_size_partitions():
     conf = scale_settings(100 * 1024**4, 8000)
-    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert int(conf["spark.sql.shuffle.partitions"]) == 51200
+    assert conf["spark.sql.files.maxPartitionBytes"] == "819m"
+    assert scale_settings(1024**4, 800)["spark.sql.files.maxPartitionBytes"] == "256m"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
