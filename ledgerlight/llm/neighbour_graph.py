@@ -3,9 +3,10 @@
 Each vector keeps a short list of its nearest neighbours, first from vectors
 that lie on the same side of random planes. Then neighbours of neighbours are
 compared, as they are likely to be neighbours, until little changes. A list
-that holds nothing but near-copies may be too short; the whole group around it
-is then compared in blocks. Recall is measured against an exact search for a
-sample of the vectors, and more planes are added while it is too low.
+that holds nothing but near-copies may be too short; groups with such lists are
+joined where their vectors link, and each is then compared whole, in blocks.
+Recall is measured against an exact search for a sample of the vectors, and more
+planes are added while it is too low.
 """
 
 from __future__ import annotations
@@ -59,21 +60,29 @@ def _best(edges: DataFrame, size: int) -> DataFrame:
     return ranked.selectExpr("*", "row_number() over (partition by a order by cos desc, b) as place").where(F.col("place") <= size).drop("place")
 
 
-def first_neighbours(nodes: DataFrame, orders: range, size: int, bits: int) -> DataFrame:
-    """Candidate edges from blocks of vectors that follow each other in orders by random planes.
+def by_planes(nodes: DataFrame, orders: range, bits: int) -> DataFrame:
+    """``nodes`` once for each order, sorted by the sides of random planes that ``vector`` lies on.
 
-    Orders are dealt by range, with the node as the last part, so one crowded
+    Orders are dealt by range, with ``node`` as the last part, so one crowded
     side of all planes spreads over many tasks.
     """
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix(batch.column(1))
+            vectors = matrix(batch.column("vector"))
             for order in orders:
                 planes = np.random.default_rng(order).normal(size=(vectors.shape[1], bits))
                 code = (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64))
                 same = pa.array(np.full(len(batch), order, np.int32))
-                yield pa.RecordBatch.from_arrays([same, pa.array(code), *batch.columns], ["order", "code", "node", "vector"])
+                yield pa.RecordBatch.from_arrays([same, pa.array(code), *batch.columns], ["order", "code", *batch.schema.names])
+
+    columns = ", ".join(f"{c} {kind}" for c, kind in nodes.dtypes)
+    coded = nodes.mapInArrow(codes, f"order int, code bigint, {columns}")
+    return coded.repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node").select(*nodes.columns)
+
+
+def first_neighbours(nodes: DataFrame, orders: range, size: int, bits: int) -> DataFrame:
+    """Candidate edges from blocks of vectors that follow each other in orders by random planes."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,9 +92,7 @@ def first_neighbours(nodes: DataFrame, orders: range, size: int, bits: int) -> D
                 if len(own) > 1:
                     yield nearest(part, own, size)
 
-    coded = nodes.select("node", "vector").mapInArrow(codes, "order int, code bigint, node bigint, vector array<double>")
-    dealt = coded.repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node")
-    return dealt.select("node", "vector").mapInArrow(compare, "a bigint, b bigint, cos double")
+    return by_planes(nodes.select("node", "vector"), orders, bits).mapInArrow(compare, "a bigint, b bigint, cos double")
 
 
 def nearest(vectors: np.ndarray, ids: np.ndarray, size: int) -> pa.RecordBatch:
@@ -137,6 +144,55 @@ def neighbours_of_neighbours(edges: DataFrame, nodes: DataFrame, size: int) -> D
     return groups.select("m").mapInArrow(compare, "a bigint, b bigint, cos double")
 
 
+def linked_groups(members: DataFrame, orders: range, bits: int, cosine: float) -> DataFrame:
+    """Pairs (a, b) of components that a link joins, seen in blocks of vectors that follow each other in orders by random planes.
+
+    A block names each component once at most, with the smallest one that links lead to from it.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, own = matrix(batch.column(1)), batch.column(2).to_numpy()
+            for start in range(0, len(own), BLOCK // 2):
+                names, group = np.unique(own[start : start + BLOCK], return_inverse=True)
+                if len(names) == 1:
+                    continue
+                part = vectors[start : start + BLOCK]
+                a, b = np.nonzero(part @ part.T >= cosine)
+                linked = np.eye(len(names), dtype=bool)
+                linked[group[a], group[b]] = True
+                lowest, before = np.arange(len(names)), None
+                while before is None or (lowest != before).any():
+                    lowest, before = np.where(linked, lowest[None, :], len(names)).min(axis=1), lowest
+                joined = lowest != np.arange(len(names))
+                yield pa.RecordBatch.from_arrays([pa.array(names[joined]), pa.array(names[lowest[joined]])], ["a", "b"])
+
+    # Hashed, so that vectors on the same side of all planes are mixed whatever order their keys were given in.
+    mixed = members.select(F.xxhash64("node").alias("node"), "vector", "component")
+    return by_planes(mixed, orders, bits).mapInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def join_groups(grouped: Stored, full: DataFrame, nodes: DataFrame, first: int, bits: int, cosine: float) -> Stored:
+    """``grouped`` (``node``, ``component``) with components made one where links lead from one to another.
+
+    Lists hold all links of a vector unless they are ``full``, so a link that is
+    missing between two components has such a vector at both ends. Only these are
+    compared, in new orders from ``first`` on until some join nothing more.
+    """
+    while True:
+        members = grouped.df.join(full, "node").join(nodes, "node")
+        pairs = Stored(linked_groups(members, range(first, first + ORDERS), bits, cosine), "pairs")
+        if pairs.df.isEmpty():
+            pairs.drop()
+            return grouped
+        wider = connected_components(pairs.df, "a", "b").select(F.col("vertex").alias("component"), F.col("component").alias("wider"))
+        joined = grouped.df.join(wider, "component", "left").select("node", F.coalesce("wider", "component").alias("component"))
+        before, grouped = grouped, Stored(joined, "grouped")
+        before.drop()
+        pairs.drop()
+        first += ORDERS
+
+
 def group_links(members: DataFrame, cosine: float) -> DataFrame:
     """``node`` and ``links`` (vectors of its group that link with it), all members of a group compared in blocks.
 
@@ -190,7 +246,8 @@ def near_copies(df: DataFrame, key: str = "vec_id", vector: str = "embedding", c
     ``component_id`` is the smallest key that links reach, the own one
     included; ``kept`` marks the rows that have that key. Vectors that are
     null, empty, zero, or hold null or non-finite parts link with nothing. All
-    others must have the same length. An empty table gives no rows.
+    others must have the same length. An empty table gives no rows. Raises
+    RuntimeError if too few links are found even with more planes.
     """
     nodes = Stored(distinct_vectors(df, key, vector), "nodes")
     total = nodes.df.count()
@@ -206,10 +263,12 @@ def near_copies(df: DataFrame, key: str = "vec_id", vector: str = "embedding", c
             edges = Stored(_best(edges.df.unionByName(better.df), NEIGHBOURS), "edges")
             if changed < 0.05 * total:
                 break
-        links, grouped = _count_links(edges.df, nodes.df, cosine)
+        links, grouped = _count_links(edges.df, nodes.df, ORDERS * attempt, bits, cosine)
         sums = truth.df.join(links.df, "node", "left").agg(F.sum("truth"), F.sum(F.least("truth", F.coalesce("links", F.lit(0))))).first()
-        if attempt == RETRIES or not sums[0] or sums[1] >= RECALL * sums[0]:
+        if not sums[0] or sums[1] >= RECALL * sums[0]:
             break
+        if attempt == RETRIES:
+            raise RuntimeError(f"only {sums[1]} of {sums[0]} links of the checked vectors were found")
         more = first_neighbours(nodes.df, range(ORDERS * (attempt + 1), ORDERS * (attempt + 2)), NEIGHBOURS, bits)
         old += [edges, links, grouped]
         edges = Stored(_best(edges.df.unionByName(more), NEIGHBOURS), "edges")
@@ -229,16 +288,17 @@ def near_copies(df: DataFrame, key: str = "vec_id", vector: str = "embedding", c
     return result.df
 
 
-def _count_links(edges: DataFrame, nodes: DataFrame, cosine: float) -> tuple[Stored, Stored]:
+def _count_links(edges: DataFrame, nodes: DataFrame, first: int, bits: int, cosine: float) -> tuple[Stored, Stored]:
     """Links of each node, and the component of each linked one.
 
-    Where a list is full of links, its whole component is compared, as the list
-    may have been too short.
+    Where a list is full of links, it may have been too short. Its component is
+    then joined with others that it links with, and compared whole.
     """
     near = edges.where(F.col("cos") >= cosine).select("a", "b")
     linked = Stored(near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "linked")
     grouped = Stored(connected_components(linked.df, "a", "b").select(F.col("vertex").alias("node"), "component"), "grouped")
-    full = linked.df.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= NEIGHBOURS)
+    full = linked.df.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= NEIGHBOURS).select("node")
+    grouped = join_groups(grouped, full, nodes, first, bits, cosine)
     crowded = grouped.df.join(full, "node").select("component").distinct()
     sizes = grouped.df.groupBy("component").agg(F.count(F.lit(1)).alias("size")).join(crowded, "component")
     wide = group_links(grouped.df.join(sizes, "component").join(nodes, "node"), cosine)
