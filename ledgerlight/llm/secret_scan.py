@@ -37,7 +37,11 @@ KINDS = (ASSIGNED, ACCESS_KEY, HEX_KEY)
 WINDOW = 20
 CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
-#: Bits a character from which a window counts as random, by the class of the run: hexadecimal digits, or all letters.
+#: Stretches of a run, or whole runs, of hexadecimal digits in one case, with a digit and a letter at least.
+HEX_STRETCH = "|".join(
+    rf"(?<![0-9{x}])(?=[0-9]*[{x}])(?=[{x}]*[0-9])[0-9{x}]{{{WINDOW},}}" for x in ("a-f", "A-F")
+)
+#: Bits a character from which a window counts as random: in a stretch of hexadecimal digits, and elsewhere.
 HEX_BITS, MIXED_BITS = 3.0, 3.7
 #: Runs that look random but are none: no digit or no letter, UUIDs, dates with times, paths and names of several words.
 ALLOWED = (
@@ -70,8 +74,8 @@ def _spans(text: str, kind: str, order: int, pattern: str, group: int, least: in
            cast(array() as array<{SPAN}>))"""
 
 
-def _entropy_run(run: str) -> str:
-    """SQL for the first and last place of a random-looking window in ``run``, as struct<lo, hi>, null if there is none.
+def _entropy_run(run: str, bits: float) -> str:
+    """SQL for the first and last place of a window with ``bits`` a character in ``run``, as struct<lo, hi>, null if there is none.
 
     ``counts`` holds how often each character stands in the window and ``sum``
     is the sum of n * log2(n) over them. A step forward changes both by the
@@ -81,7 +85,6 @@ def _entropy_run(run: str) -> str:
     gain = lambda n: f"({n} * log2(greatest({n}, 1)))"
     came = f"instr('{ALPHABET}', substr({run}, i, 1))"
     left = f"if(i > {WINDOW}, instr('{ALPHABET}', substr({run}, i - {WINDOW}, 1)), 0)"
-    bits = f"if({run} rlike '^([0-9a-f]+|[0-9A-F]+)$', {HEX_BITS}D, {MIXED_BITS}D)"
     return f"""
         aggregate(
           sequence(1, length({run})),
@@ -95,19 +98,34 @@ def _entropy_run(run: str) -> str:
               named_struct(
                 'counts', transform(a.counts, (n, j) -> n + if(j = c.came - 1, 1, 0) - if(j = c.left - 1, 1, 0)),
                 'sum', s,
-                'lo', if(a.lo is null and i >= {WINDOW} and log2({WINDOW}) - s / {WINDOW} >= {bits}, i - {WINDOW}, a.lo),
-                'hi', if(i >= {WINDOW} and log2({WINDOW}) - s / {WINDOW} >= {bits}, i, a.hi)
+                'lo', if(a.lo is null and i >= {WINDOW} and log2({WINDOW}) - s / {WINDOW} >= {bits}D, i - {WINDOW}, a.lo),
+                'hi', if(i >= {WINDOW} and log2({WINDOW}) - s / {WINDOW} >= {bits}D, i, a.hi)
               ))[0])[0])[0],
           a -> if(a.lo is null, null, named_struct('lo', a.lo, 'hi', a.hi)))"""
 
 
+def _random_part(run: str) -> str:
+    """SQL for the part of ``run`` from its first to its last random-looking window, as struct<lo, hi>, null if there is none.
+
+    A stretch of hexadecimal digits belongs to it whole if a window in it looks
+    random for such digits, or if one that reaches into it does for any letters.
+    """
+    stretches = _spans(run, "hex", 0, HEX_STRETCH, 0, WINDOW)
+    digits = f"substr({run}, h.start + 1, h.end - h.start)"
+    return f"""
+        transform(array({_entropy_run(run, MIXED_BITS)}), w ->
+          transform(array(filter({stretches}, h -> coalesce(w.lo < h.end and h.start < w.hi, false) or {_entropy_run(digits, HEX_BITS)} is not null)), hs ->
+            if(w is null and size(hs) = 0, null, named_struct(
+              'lo', least(w.lo, array_min(hs.start)), 'hi', greatest(w.hi, array_max(hs.end)))))[0])[0]"""
+
+
 def secret_spans(text: Column | str = "text", kinds: tuple[SecretKind, ...] = KINDS) -> dict[str, Column]:
     """Two columns: ``base_spans`` by pattern and ``entropy_spans``.
 
     Both are arrays of struct<start, ord, end, kind>, ordered by start, then by
     the order of ``kinds``. Entropy spans reach from the first to the last
-    random-looking window of a run and leave out runs on the allow list. Null
-    and empty texts have empty arrays.
+    random-looking window of a run, with the whole of a hexadecimal key, and
+    leave out runs on the allow list. Null and empty texts have empty arrays.
     """
     t = f"coalesce(`{text}`, '')"
     base = "array_sort(concat(" + ",".join(_spans(t, k.name, n, k.pattern, k.group, k.least) for n, k in enumerate(kinds)) + "))"
@@ -116,7 +134,7 @@ def secret_spans(text: Column | str = "text", kinds: tuple[SecretKind, ...] = KI
     found = f"""
         transform(filter(transform(filter(transform({runs}, s -> named_struct('s', s, 'run', substr({t}, s.start + 1, s.end - s.start))),
             r -> not ({allowed})),
-          r -> named_struct('s', r.s, 'w', {_entropy_run("r.run")})), r -> r.w is not null),
+          r -> named_struct('s', r.s, 'w', {_random_part("r.run")})), r -> r.w is not null),
           r -> cast(named_struct('start', r.s.start + r.w.lo, 'ord', r.s.ord, 'end', r.s.start + r.w.hi, 'kind', r.s.kind) as {SPAN}))"""
     return {"base_spans": F.expr(base), "entropy_spans": F.expr(found)}
 
