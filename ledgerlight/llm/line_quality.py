@@ -104,8 +104,8 @@ def line_hash(line: Column) -> Column:
 def document_lines(docs: DataFrame, key: str, host: str, text: str) -> DataFrame:
     """One row per document and distinct line with a word: ``key``, ``host``, ``line`` (hash), ``words`` in all its copies, ``body``.
 
-    ``body`` tells documents apart by content: it is the smallest hash of
-    their lines, so that copies of a document mostly share it.
+    ``body`` tells documents apart by content: it is a hash of all their
+    distinct lines, so that only copies of a document share it.
     """
     plain = F.transform(F.split(F.regexp_replace(text, ODD_SPACE, " "), "\n"), lambda x: F.btrim(x))
     words = lambda x: F.octet_length(x) - F.octet_length(F.replace(x, F.lit(" "), F.lit(""))) + 1
@@ -113,7 +113,9 @@ def document_lines(docs: DataFrame, key: str, host: str, text: str) -> DataFrame
         F.filter(plain, lambda x: x != ""), lambda x: F.struct(F.xxhash64(F.lower(x)).alias("line"), words(x).alias("words"))
     )
     per_doc = docs.select(F.col(key).alias("key"), F.coalesce(F.col(host), F.lit("")).alias("host"), counted.alias("lines"))
-    return per_doc.select("key", "host", F.expr("array_min(lines.line)").alias("body"), F.explode("lines").alias("l")).select(
+    # In a step of its own, so that it is computed once a document and not once a line.
+    whole = per_doc.withColumn("body", F.expr("xxhash64(sort_array(array_distinct(lines.line)))"))
+    return whole.select("key", "host", "body", F.explode("lines").alias("l")).select(
         "key", "host", "body", "l.line", "l.words"
     )
 
