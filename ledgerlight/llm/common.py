@@ -11,6 +11,15 @@ from pyspark.sql import functions as F
 
 from ledgerlight.sources.tables import delete_own_path, read_table, run_folder, write_table
 
+#: For ``words``: letters A-Z in lower case, and a space for each ASCII byte that is neither letter nor digit.
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def words(text: bytes) -> list[bytes]:
+    """Runs of letters, digits and non-ASCII characters of a UTF-8 text, with only A-Z lower-cased."""
+    return text.translate(WORD_BYTES).split()
+
+
 #: Text is handled in slices of about this many bytes, so that the numeric arrays made for a slice stay small.
 SLICE_BYTES = 2_000_000
 
@@ -52,8 +61,8 @@ def likely_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return marked.where(byte.bitwiseAND(F.pow(F.lit(2), F.col("_bit") % 8).cast("int")) != 0).select(*df.columns)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a batch into runs of rows of about ``SLICE_BYTES`` each, a longer text being a run of its own.
+def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a batch into runs of rows of about ``size`` bytes each, a longer text being a run of its own.
 
     Yields first row, last row (exclusive), the UTF-8 bytes of these rows and
     each row's offsets into them. Null texts are empty.
@@ -66,7 +75,7 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[i
     whole = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         yield first, last, whole[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 

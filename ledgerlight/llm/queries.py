@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm import (
     language_id,
+    license_scan,
     line_quality,
     neighbour_graph,
     packing,
     piece_codec,
+    ranked_search,
     repeated_spans,
     secret_scan,
     shingle_join,
+    token_alignment,
     url_rules,
     warc,
 )
-from ledgerlight.llm.common import likely_in
+from ledgerlight.llm.common import Stored, likely_in
 from ledgerlight.sources.tables import run_folder
 
 URL_RULES = [
@@ -136,3 +139,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.fit_language_model(docs, ~held_out)
     found = language_id.predict_language(docs.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best."""
+    index = Stored(ranked_search.build_index(_table(spark, folder, "documents")), "index").df
+    return ranked_search.search(index, _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens of every document fit together, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents").select("doc_id", "text"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    stored = Stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256")), "aligned")
+    return token_alignment.link_strength(stored.df)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names; the score is the strength of the surest mention, from 0 to 1."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    labels = lambda *columns: F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(f"{c}.label") for c in columns]))), ",")
+    surest = F.greatest(F.coalesce(F.array_max("licenses.strength"), F.lit(0)), F.when(F.size("phrases") > 0, 5).otherwise(0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("phrases", "licenses").alias("labels"),
+        (surest / 9).alias("score"),
+    )
