@@ -72,9 +72,9 @@ def to_windows(data: bytes) -> np.ndarray:
 def train_network(texts: list[str], labels: list[str], epochs: int = 8, batch: int = 64, rate: float = 0.01) -> ByteNetwork:
     """Fit a network to labelled windows with Adam; the same input gives the same network."""
     random = np.random.default_rng(7)
-    languages = sorted(set(labels))
-    x = np.concatenate([to_windows(t.encode())[:1] for t in texts])
-    y = np.array([languages.index(label) for label in labels])
+    languages = sorted(set(labels)) or ["und"]
+    x = np.concatenate([np.zeros((0, WINDOW), np.uint8), *[to_windows(t.encode())[:1] for t in texts]])
+    y = np.array([languages.index(label) for label in labels], np.int64)
     params = [random.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]
     params += [random.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32)]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
@@ -115,19 +115,25 @@ def train_network(texts: list[str], labels: list[str], epochs: int = 8, batch: i
 def labelled_windows(docs: DataFrame, usable: Column, key: str, text: str, label: str, sample_texts: int) -> list[tuple[str, str]]:
     """Up to ``SAMPLE_WINDOWS`` pieces of up to ``sample_texts`` labelled texts with a letter, picked by hash of the key."""
     has_text = usable & F.col(label).isNotNull() & F.col(text).isNotNull()
-    picked = docs.where(has_text).select(F.col(key).alias("key")).orderBy(F.xxhash64("key"), "key").limit(sample_texts)
+    docs = docs.where(has_text).select(key, text, label)
+    picked = docs.select(F.col(key).alias("key")).orderBy(F.xxhash64("key"), "key").limit(sample_texts)
     place = lambda i: F.floor((F.length(text) - 1) * i / SAMPLE_WINDOWS).cast("int") + 1
     pieces = F.array_distinct(F.array(*[F.substring(F.col(text), place(i), F.lit(WINDOW)) for i in range(SAMPLE_WINDOWS)]))
-    rows = docs.where(has_text).join(F.broadcast(picked), F.col(key) == F.col("key")).select(F.explode(pieces).alias("piece"), F.col(label).alias("label"))
+    rows = docs.join(F.broadcast(picked), F.col(key) == F.col("key")).select(F.explode(pieces).alias("piece"), F.col(label).alias("label"))
     return sorted((r.piece, r.label) for r in rows.where(F.col("piece").rlike(r"\p{L}")).collect())
 
 
 def fit_language_model(
-    docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", label: str = "lang", sample_texts: int = SAMPLE_TEXTS
+    docs: DataFrame, usable: Column, key: str = "doc_id", text: str = "text", label: str = "lang", sample_texts: int = SAMPLE_TEXTS,
+    required: bool = True,
 ) -> ByteNetwork:
-    """Train on the labelled documents where ``usable`` is true. Without any there is nothing to learn: ``ValueError``."""
+    """Train on the labelled documents where ``usable`` is true.
+
+    Without any there is nothing to learn: ``ValueError``, or, where labels
+    aren't ``required``, a network that calls every text ``und``.
+    """
     sample = labelled_windows(docs, usable, key, text, label, sample_texts)
-    if not sample:
+    if required and not sample:
         raise ValueError("no labelled text to learn languages from")
     return train_network([t for t, _ in sample], [label for _, label in sample])
 
@@ -137,6 +143,7 @@ def predict_language(docs: DataFrame, network: ByteNetwork, text: str = "text")
 
     The score is the predicted language's share when the log probabilities of
     all windows of the text are averaged. The text itself isn't sent back. Null texts and texts without a letter are ``und`` with score 0.
+    An empty table gives no rows.
     """
     rest = [c for c in docs.columns if c not in (text, "lang_pred", "score")]
     shape = docs.select(*rest, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema

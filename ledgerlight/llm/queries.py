@@ -136,7 +136,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
-    network = language_id.fit_language_model(docs, ~held_out)
+    network = language_id.fit_language_model(docs, ~held_out, required=False)
     found = language_id.predict_language(docs.select("doc_id", "text"), network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

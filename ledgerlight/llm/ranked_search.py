@@ -42,7 +42,7 @@ INDEX_ARROW = pa.schema([
     ("shard", pa.int64()), ("term", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64()),
     ("windows", pa.list_(pa.int32())), ("top_frequencies", pa.list_(pa.int32())), ("block_ends", pa.list_(pa.int32())),
     ("blocks", pa.binary()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-])
+])
 
 
 def packed(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,7 +98,7 @@ class _Shard:
         yield pa.RecordBatch.from_pylist([{
             "shard": shard, "term": "", "documents": int((lengths > 0).sum()), "tokens": int(lengths.sum()),
             "ids": [self.ids[i] for i in order], "lengths": lengths[order],
-        }], INDEX_ARROW)
+        }], INDEX_ARROW)
         if not self.numbers:
             return
         place = np.empty(len(order), np.int64)
@@ -131,7 +131,7 @@ class _Shard:
             pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(byte_offsets), pa.py_buffer(data)]),
             pa.nulls(n, pa.list_(pa.int64())),
             pa.nulls(n, pa.list_(pa.int64())),
-        ], schema=INDEX_ARROW)
+        ], schema=INDEX_ARROW)
 
 
 def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

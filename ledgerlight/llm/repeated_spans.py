@@ -1,7 +1,7 @@
 """Find long byte strings that stand more than once in a corpus, by merging sorted suffixes.
 
 Sorting every suffix of a corpus is out of reach, and not needed. Each string
-of ``SPAN`` bytes has an anchor: the place in its first bytes where the hash of
+of the length asked for has an anchor: the place in its first bytes where the hash of
 the next eight is lowest. Equal strings have the same anchor, so only suffixes
 that start at anchors are compared, each with the text around it that its
 strings cover. Of those, only suffixes whose first bytes occur again elsewhere
@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm.common import SpanHash, Stored, likely_in, text_slices
 
-#: Bytes in a string that must not repeat; places that its anchor may take; bytes that all strings of an anchor share.
-SPAN, PLACES = 400, 256
-SHARED = SPAN - PLACES + 1
+#: Bytes in a string that must not repeat, unless another length is asked for.
+SPAN = 400
 #: Low bits that hold a place while anchors are looked for; texts may have up to 2**28 bytes.
 PLACE_BITS = 28
 #: Bytes of suffixes that a task sorts into one run, and that one merge takes in.
@@ -37,22 +36,29 @@ PAIRED = 8
 TOGETHER = 4096
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchor_places(span: int) -> int:
+    """How many places the anchor of a string may take: a power of two that leaves over a third of the string behind them."""
+    return 1 << (span * 2 // 3).bit_length() - 1
+
+
+def anchors(data: np.ndarray, offsets: np.ndarray, span: int = SPAN) -> tuple[np.ndarray, ...]:
     """Row, anchor, and first and last start of the strings that have it, as offsets into ``data``."""
-    if len(data) < SPAN:
+    if len(data) >= 1 << PLACE_BITS:
+        raise ValueError(f"a text of {len(data)} bytes is too long: places have {PLACE_BITS} bits")
+    if len(data) < span:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     mask = np.uint64((1 << PLACE_BITS) - 1)
     eights = np.ndarray((len(data) - 7,), "<u8", buffer=np.ascontiguousarray(data), strides=(1,))
     lowest = (eights * np.uint64(0x9E3779B97F4A7C15)) & ~mask | np.arange(len(eights), dtype=np.uint64)
     width = 1
-    while width < PLACES:
+    while width < anchor_places(span):
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
     rows, places, firsts, lasts = [], [], [], []
     for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
-        if end - start < SPAN:
+        if end - start < span:
             continue
-        place = (lowest[start : end - SPAN + 1] & mask).astype(np.int64)
+        place = (lowest[start : end - span + 1] & mask).astype(np.int64)
         cut = np.flatnonzero(place[1:] != place[:-1]) + 1
         first = np.concatenate([[0], cut])
         rows.append(np.full(len(first), row))
@@ -144,7 +150,7 @@ def front_coded(entries: list[tuple[bytes, object, int]]) -> tuple[list[int], li
     return shared, rest, keys, places
 
 
-def _runs(merges: int) -> Callable:
+def _runs(merges: int, span: int) -> Callable:
     """Cut suffixes out of texts and write them as sorted runs, one for each merge that takes part."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +176,7 @@ def _runs(merges: int) -> Callable:
             for key, text, found in zip(batch.column(0), batch.column(1), batch.column(2), strict=True):
                 key, data = key.as_py(), text.as_py()
                 for a in found.as_py():
-                    right, left = data[a["place"] : a["last"] + SPAN], data[a["first"] : a["place"]][::-1]
+                    right, left = data[a["place"] : a["last"] + span], data[a["first"] : a["place"]][::-1]
                     string = right + left + len(right).to_bytes(2, "big") + len(left).to_bytes(2, "big")
                     entries.setdefault(a["prefix"] % merges, []).append((string, key, a["place"]))
                     size += len(string) + 100
@@ -194,7 +200,7 @@ class _Suffix:
         self.places: list[int] = []
 
 
-def _repeats(key_type: pa.DataType) -> Callable:
+def _repeats(key_type: pa.DataType, span: int) -> Callable:
     """Merge the runs of a group and say what repeats: covered bytes, or strings still to be counted by hash."""
 
     def merge(table: pa.Table) -> pa.Table:
@@ -214,7 +220,7 @@ def _repeats(key_type: pa.DataType) -> Callable:
                 for other in group:
                     if other is not s:
                         right, left = common_prefix(s.right, other.right), common_prefix(s.left, other.left)
-                        if left + right >= SPAN:
+                        if left + right >= span:
                             cover(s, left, right)
 
         def strings(s: _Suffix, left: int, right: int) -> None:
@@ -222,13 +228,13 @@ def _repeats(key_type: pa.DataType) -> Callable:
             alone = len(s.keys) == 1
             if not alone:
                 cover(s, len(s.left), len(s.right))
-            if left + right < SPAN:
+            if left + right < span:
                 return
             data = np.frombuffer(s.left[:left][::-1] + s.right[:right], np.uint8)
-            starts = np.arange(len(data) - SPAN + 1)
-            first, second = (SpanHash(data, b)(starts, starts + SPAN).view(np.int64).tolist() for b in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
+            starts = np.arange(len(data) - span + 1)
+            first, second = (SpanHash(data, b)(starts, starts + span).view(np.int64).tolist() for b in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
             for i, a, b in zip(range(s.places[0] - left, s.places[0] + 1), first, second, strict=False):
-                out.append((s.keys[0] if alone else None, i, i + SPAN, a, b, not alone))
+                out.append((s.keys[0] if alone else None, i, i + span, a, b, not alone))
 
         def hashed(group: list[_Suffix], after: int, whole: bool) -> None:
             """A string repeats only as far as its suffix agrees with a neighbour: after the anchor in this order, before it in that of the left sides."""
@@ -252,7 +258,7 @@ def _repeats(key_type: pa.DataType) -> Callable:
         whole, last = True, b""
         for shared, string, (keys, places) in LoserTree(runs):
             if not group or shared < len(string) or len(string) != len(last):
-                if shared < SHARED:
+                if shared < span - anchor_places(span) + 1:
                     finish(group, whole)
                     group, whole = [], True
                 elif len(group) == TOGETHER:
@@ -270,13 +276,13 @@ def _repeats(key_type: pa.DataType) -> Callable:
     return merge
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``spans``: the maximal runs of bytes covered by strings of ``SPAN`` bytes that also start elsewhere.
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", span: int = SPAN) -> DataFrame:
+    """``key`` and ``spans``: the maximal runs of bytes covered by strings of ``span`` bytes that also start elsewhere.
 
     Texts are compared as UTF-8, whole, with themselves as well; strings don't
     cross from one text to the next. Spans are structs of start and end
     (exclusive), in order. Documents without any, null and empty texts have no
-    row. Keys must be unique.
+    row. Keys must be unique. Texts must have fewer than 2**28 bytes.
     """
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
@@ -284,8 +290,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, _, data, offsets in text_slices(batch):
-                row, place, start, end = anchors(data, offsets)
-                prefix = SpanHash(data)(place, place + SHARED).view(np.int64) if len(row) else place
+                row, place, start, end = anchors(data, offsets, span)
+                prefix = SpanHash(data)(place, place + span - anchor_places(span) + 1).view(np.int64) if len(row) else place
                 inside = [pa.array((x - offsets[row]).astype(np.int32)) for x in (place, start, end)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + first)), pa.array(prefix), *inside], ["key", "prefix", "place", "first", "last"]
@@ -300,15 +306,15 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     found.drop()
     twice.drop()
     suffixes = per_doc.df.agg(F.sum(F.size("found"))).first()[0] or 0
-    merges = 1 + suffixes * (SPAN + PLACES) // MERGE_BYTES
+    merges = 1 + suffixes * (span + anchor_places(span)) // MERGE_BYTES
     runs = likely_in(rows, "key", per_doc.df).join(per_doc.df, "key").mapInArrow(
-        _runs(merges), f"merge int, shared array<int>, rest array<binary>, keys array<array<{kind}>>, places array<array<int>>"
+        _runs(merges, span), f"merge int, shared array<int>, rest array<binary>, keys array<array<{kind}>>, places array<array<int>>"
     )
     from pyspark.sql.pandas.types import to_arrow_type
 
     merged = Stored(
         runs.groupBy("merge").applyInArrow(
-            _repeats(to_arrow_type(docs.schema[key].dataType)), f"key {kind}, start int, end int, h1 bigint, h2 bigint, several boolean"
+            _repeats(to_arrow_type(docs.schema[key].dataType), span), f"key {kind}, start int, end int, h1 bigint, h2 bigint, several boolean"
         ),
         "repeats",
     )

@@ -27,6 +27,8 @@ COMMON_SAMPLE, COMMON_COUNT = 10_000, 5
 
 #: Bits in the sketch that tells most pairs apart before their texts are fetched.
 SKETCH_BITS = 2048
+#: 64-bit words of the sketch that is looked at first.
+SHORT = 8
 #: Members of a large group that meet those of another block in one task.
 GROUP_BLOCK = 512
 
@@ -181,13 +183,18 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, key: str, text
     The bits in which two sketches differ are at most the shingles in which the
     sets do. That rules out most pairs; only for the others are texts fetched.
     """
-    side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits"))
-    differing = F.expr("aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
-    close = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (100 * F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
-        & ((100 + similarity) * differing <= (100 - similarity) * (F.col("a_n") + F.col("b_n")))
-    )
-    near = Stored(close.select("a", "b"), "near")
+    # Most pairs fall by their sizes and a short sketch, folded from the whole one, so few carry whole sketches along.
+    short = F.transform(F.sequence(F.lit(1), F.lit(SHORT)), lambda i: F.aggregate(
+        F.sequence(i, F.lit(SKETCH_BITS // 64), F.lit(SHORT)), F.lit(0).cast("long"), lambda x, k: x.bitwiseXOR(F.element_at("bits", k.cast("int")))
+    ))
+    differing = "(100 + {0}) * aggregate(zip_with(a_bits, b_bits, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x) <= (100 - {0}) * (a_n + b_n)"
+    close = pairs
+    for bits in (short, F.col("bits")):
+        sketch = nodes.select("node", "n", bits.alias("bits"))
+        side = lambda x, sketch=sketch: sketch.select(F.col("node").alias(x), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits"))
+        alike = 100 * F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n")
+        close = close.join(side("a"), "a").join(side("b"), "b").where(alike & F.expr(differing.format(similarity))).select("a", "b")
+    near = Stored(close, "near")
     wanted = near.df.select(F.col("a").alias("node")).unionByName(near.df.select(F.col("b").alias("node"))).distinct()
     firsts = Stored(nodes.join(wanted, "node").select(F.col("first").alias(key), "node"), "wanted")
     texts = likely_in(docs.select(key, text), key, firsts.df).join(firsts.df, key).select("node", F.col(text).alias("text"))
@@ -244,6 +251,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Repeated and equal texts share a component. Keys must be unique and not
     null. An empty table gives no rows.
     """
+    docs = docs.select(key, text)
     sketches = Stored(document_sketches(docs, key, text, similarity), "sketches")
     sizes = Stored(sketches.df.select("key", "n_shingles", "node"), "sizes")
     known = sketches.df.where("node is not null").groupBy("node")

@@ -130,7 +130,7 @@ class TokenPair:
         return {
             "n_a": np.diff(of_a), "n_b": np.diff(of_b), "n_groups": np.diff(of_group), "groups": groups,
             "links": pa.ListArray.from_arrays(pa.array(of_group.astype(np.int32)), pa.array(links)),
-        }
+        }
 
 
 def common_cuts(ends_a: np.ndarray, ends_b: np.ndarray, of_a: np.ndarray, of_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

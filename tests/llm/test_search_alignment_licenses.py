@@ -21,7 +21,7 @@ TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 NOTICES = [
     "Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", "Licensed under CC BY-NC 4.0.",
     "UNDER the\nMIT -- license, under the mit license", "GNU General Public License", "ein Haus mit Garten",
-]
+]
 
 
 def texts() -> dict[int, str | None]:
@@ -149,7 +149,7 @@ def test_aligned_tokens(spark, folder):
         assert (row.n_a, row.n_b, row.n_groups, row.groups_sha256) == rows[key]
         assert (row.n_links, row.n_best, row.count_sum) == (
             len(links[key]), sum(counts[p] == best[p[1]] for p in links[key]), sum(counts[p] for p in links[key])
-        )
+        )
 
 
 def test_alignment_of_long_white_space():
@@ -164,7 +164,7 @@ def test_document_licenses(spark, folder):
         own = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(text))
         places = [
             (i, label) for phrase, label in license_scan.PHRASES.items() for i in range(len(own)) if own[i : i + len(phrase.split())] == phrase.split()
-        ]
+        ]
         row, starts, labels = found[key], [i for i, _ in places], {label for _, label in places}
         assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(own), len(places), min(starts, default=None), max(starts, default=None))
         assert row.base_labels == ",".join(sorted(labels))
