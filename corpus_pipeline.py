@@ -16,41 +16,60 @@ from ledgerlight.llm import line_quality, packing, repeated_spans, secret_scan,
 from ledgerlight.llm.common import Stored
 
 
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    """``docs`` with a new text and its length, in the given columns."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+#: Bytes of a passage that may not stand anywhere else: about 35 words.
+PASSAGE = 200
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """What the stages read, with each whole row in one column, so that no other column can clash with theirs."""
+    return docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+
+
+def _with_text(found: DataFrame, text, columns: list[str]) -> DataFrame:
+    """The rows of ``_apart`` again, with a new text and its length."""
+    new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return found.withColumn("_text", text).select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in columns])
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without lines that their source repeats everywhere."""
-    kept = line_quality.judge_documents(docs).where("kept")
+    """Documents that pass the quality rules, without lines that their source repeats everywhere.
+
+    Null and empty texts fail. Rows that share a doc_id are judged by the
+    boilerplate of all of them.
+    """
+    kept = line_quality.judge_documents(_apart(docs)).where("kept")
     return _with_text(kept, line_quality.without_lines(F.col("text"), F.col("removed")), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest id."""
+    """One document of each group of similar ones, that with the smallest id.
+
+    Texts without words are alike to none and stay, as do rows without a doc_id.
+    """
     groups = shingle_join.similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents without the passages that stand elsewhere too; those with nothing else go."""
-    found = docs.join(repeated_spans.repeated_spans(docs), "doc_id", "left")
-    spans = repeated_spans.on_characters(F.col("text"), F.col("spans"))
-    rest = repeated_spans.without_spans(F.col("text"), spans).cast("string")
-    cut = _with_text(found, F.when(F.col("spans").isNull(), F.col("text")).otherwise(rest), [*docs.columns, "spans"])
-    return cut.where(F.col("spans").isNull() | F.col("text").rlike(r"\S")).drop("spans")
+    """All documents without the passages that stand elsewhere too; those with nothing else go.
+
+    Null and empty texts stay as they are.
+    """
+    spans = repeated_spans.repeated_spans(docs, span=PASSAGE).withColumnRenamed("spans", "_spans")
+    found = _apart(docs).join(spans, "doc_id", "left")
+    rest = repeated_spans.without_spans(F.col("text"), repeated_spans.on_characters(F.col("text"), F.col("_spans"))).cast("string")
+    left = found.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest))
+    return _with_text(left.where(F.col("_spans").isNull() | F.col("text").rlike(r"\S")), F.col("text"), docs.columns)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their secrets redacted."""
-    redacted = secret_scan.redact(docs)
-    return _with_text(redacted, F.col("text"), docs.columns)
+    """All documents with their secrets redacted; null and empty texts stay as they are."""
+    return _with_text(secret_scan.redact(_apart(docs)), F.col("text"), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in as few training sequences as possible."""
-    return packing.pack_documents(docs, with_ids=False)
+    """The place of every piece of every document in as few training sequences as possible; null texts count as empty."""
+    return packing.pack_documents(docs.select("doc_id", "text"), with_ids=False)
 
 
 STAGES = [
