@@ -1,39 +1,24 @@
 """History jobs: start, merge into and read the type-2 history of the wide table.
 
-Every history version is written to its own new folder and read back, which
-also cuts the lineage between deliveries. Folder names carry the last applied
-delivery (``delivery=00003``), and a version counts only once Spark's commit
-marker ``_SUCCESS`` is present, so a stopped run resumes after the last
-committed delivery and never applies one twice.
+Merges of whole snapshots return the new history and leave the old one as it
+is. Weekly deliveries are taken in by :mod:`ledgerlight.jobs.delivered_history`,
+which reads and writes only what they touch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.jobs.common import CATCH_UP_DAY, HISTORY_START, delivery_day, load_raw, read, with_deliveries
+from ledgerlight.jobs.common import CATCH_UP_DAY, HISTORY_START, load_raw, read, with_deliveries
+from ledgerlight.jobs.delivered_history import DeliveredHistory, Delivery, follow_deliveries
 from ledgerlight.operators import history as H
-from ledgerlight.functions import normalize_id
-from ledgerlight.plans import entities as E
-from ledgerlight.plans.wide import (
-    WIDE_COLUMNS,
-    WIDE_KEY,
-    WideParts,
-    join_wide,
-    reviews_with_deliveries,
-    touched_businesses,
-    update_wide,
-    wide_parts,
-    wide_table,
-)
-from ledgerlight.sources.commits import StepLog
+from ledgerlight.plans.wide import WIDE_COLUMNS, WIDE_KEY, update_wide, wide_table
 from ledgerlight.sources.tables import (
     export_snapshot as copy_snapshot,
-    reliable_copy,
     list_children,
     path_exists,
     read_table,
@@ -89,182 +74,25 @@ def scd2_apply_attributes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # --- weekly deliveries ------------------------------------------------------------------------
-#
-# Layout under a history root:  history/delivery=<k>/attempt=<id>/  (Parquet, with _SUCCESS)
-# Version 0 holds the whole base history. Version k holds the complete history
-# rows of the (user, business) pairs delivery k named. The current history
-# takes, for each pair, the rows of the latest committed version holding it. A
-# delivery's write is therefore proportional to the pairs it touches, not to
-# the whole table or to every row of a busy business.
-# An attempt that did not commit (no _SUCCESS) is ignored, and a retry writes a
-# new attempt folder, so no partial output is ever read or overwritten.
-
-
-def _version_folder(root: str, k: int) -> str:
-    return f"{root}/history/delivery={k:05d}"
-
-
-def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Delivery number -> path of its committed history version."""
-    found = {}
-    for name in list_children(spark, f"{root}/history"):
-        if not name.startswith("delivery="):
-            continue
-        k = int(name.split("=", 1)[1])
-        for attempt in list_children(spark, f"{root}/history/{name}"):
-            path = f"{root}/history/{name}/{attempt}"
-            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
-                found[k] = path
-                break
-    return found
-
-
-def committed_deliveries(spark: SparkSession, root: str) -> list[int]:
-    return sorted(committed_versions(spark, root))
-
-
-def write_version(df: DataFrame, root: str, k: int) -> None:
-    write_new_table(df, f"{_version_folder(root, k)}/attempt={uuid.uuid4().hex[:12]}")
-
-
-def history_view(spark: SparkSession, root: str, upto: int | None = None, versions: dict[int, str] | None = None) -> DataFrame:
-    """The history as of version ``upto`` (default: the latest committed one).
-
-    Each (user, business) pair's rows come from the latest version holding
-    the pair (NULL users form their own pair per business); the latest
-    version per pair is a grouped ``max`` joined back null-safely.
-    """
-    found = versions if versions is not None else committed_versions(spark, root)
-    chosen = sorted((k, p) for k, p in found.items() if upto is None or k <= upto)
-    # Every version has the schema of version 0; reading it once saves a footer read per version.
-    schema = read_table(spark, chosen[0][1]).schema
-    frames = [read_table(spark, p, schema=schema).withColumn("_version", F.lit(k)) for k, p in chosen]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    cols = [c for c in rows.columns if c != "_version"]
-    if len(frames) == 1:
-        return rows.select(*cols)
-    latest = rows.groupBy(*PAIR).agg(F.max("_version").alias("_latest"))
-    return rows.join(latest, _pair_match(rows, latest) & (rows["_version"] == latest["_latest"]), "left_semi").select(*cols)
-
-
-PAIR = ["user_id", "business_id"]
-
 
-def _pair_match(left: DataFrame, right: DataFrame):
-    return left["user_id"].eqNullSafe(right["user_id"]) & (left["business_id"] == right["business_id"])
 
-
-def touched_pairs(delivery: DataFrame) -> DataFrame:
-    """Normalised (user, business) pairs of the valid records of a delivery."""
-    rows = E.review_rows(delivery.drop("batch_no", "received_at").withColumn("src_file", F.lit(None).cast("string")))
-    return rows.where(E.valid_review_filter()).select(*PAIR).distinct()
-
-
-def delivery_numbers(batch: DataFrame) -> list[int]:
-    """Delivery numbers present, ascending (one per weekly drop, so a short list)."""
-    return [r[0] for r in batch.select("batch_no").where(F.col("batch_no").isNotNull()).distinct().orderBy("batch_no")
-            .collect()]
-
-
-STATIC_PARTS = ["tip_counts", "checkin_counts", "business_dimension", "user_dimension"]
-
-
-def start_history(spark: SparkSession, root: str, raw) -> None:
-    """Write the parts of the wide table that deliveries never change, and version 0 (the base history).
-
-    Tip and check-in counts, business attributes and user details depend on
-    no review, so they are computed once per history and read back by every
-    delivery.
-    """
-    parts = wide_parts(raw)
-    static = StepLog(spark, f"{root}/static")
-    if 0 not in static.committed():
-        static.write(0, {name: getattr(parts, name) for name in STATIC_PARTS})
-    if 0 not in committed_versions(spark, root):
-        write_version(H.scd2_init(join_wide(parts), HISTORY_START), root, 0)
-
-
-def touched_wide_rows(spark: SparkSession, root: str, reviews: DataFrame, touched: DataFrame) -> DataFrame:
-    """Wide rows of the ``touched`` businesses over ``reviews``, using the stored static parts."""
-
-    def static(name: str) -> DataFrame:
-        df = StepLog(spark, f"{root}/static").read(name, 0)
-        if "business_id" not in df.columns:
-            return df
-        return df.join(touched, "business_id", "left_semi").select(*df.columns)
-
-    ids = touched.select(F.col("business_id").alias("_bid"))
-    own = reviews.join(ids, normalize_id("business_id") == F.col("_bid"), "left_semi")
-    clean = E.clean_review(own).table
-    parts = WideParts(
-        tip_counts=static("tip_counts"),
-        checkin_counts=static("checkin_counts"),
-        reviewer_counts=E.reviewer_counts(clean),
-        business_dimension=static("business_dimension"),
-        pair_summary=E.pair_summary(clean),
-        user_dimension=static("user_dimension"),
-    )
-    return join_wide(parts)
-
-
-def apply_delivery(spark: SparkSession, root: str, raw_base, delivered: DataFrame, k: int) -> None:
-    """Apply delivery ``k`` to the committed history and commit version ``k``.
-
-    ``delivered`` holds the records of every delivery so far. A wide row can
-    change only when its (user, business) pair gains a valid record: its
-    latest review time can only grow then, and a change is decided by that
-    time alone. So the wide rows of the pairs the delivery names are
-    recomputed (from base reviews plus deliveries up to ``k``, over their
-    businesses) and merged with those pairs' current rows; the version holds
-    their complete new rows, and every other row is left where it is.
-    Deliveries are applied in ascending order, each on a later day, so the
-    day of ``k`` can never precede an open row's start.
-    """
-    versions = committed_versions(spark, root)
-    done = sorted(versions)
-    if done and delivery_day(k) < delivery_day(max(done)):
-        raise ValueError(f"delivery {k} is older than the last applied delivery {max(done)}")
-    delivery = delivered.where(F.col("batch_no") == k)
-    # The touched pairs are written once and read back, so every join against
-    # them sees their real size and becomes a broadcast when they are small.
-    pairs_path = f"{root}/touched/delivery={k:05d}/attempt={uuid.uuid4().hex[:12]}"
-    write_new_table(touched_pairs(delivery), pairs_path)
-    pairs = read_table(spark, pairs_path)
-    touched = pairs.select("business_id").distinct()
-    current = history_view(spark, root, upto=k - 1, versions=versions)
-    cols = current.columns
-    # Both inputs of the merge are read by several of its branches; each is
-    # computed once into a small table (proportional to the touched pairs).
-    previous = reliable_copy(current.join(pairs, _pair_match(current, pairs), "left_semi").select(*cols), "previous")
-    reviews = reviews_with_deliveries(raw_base.review, delivered.where(F.col("batch_no") <= k))
-    wide = touched_wide_rows(spark, root, reviews, touched)
-    fresh = reliable_copy(wide.join(pairs, _pair_match(wide, pairs), "left_semi").select(*WIDE_COLUMNS), "fresh")
-    applied = H.scd2_apply(previous, fresh, WIDE_KEY, delivery_day(k), validate_as_of=False)
-    write_version(applied.history.select(*cols), root, k)
+def delivery_numbers(*batches: DataFrame) -> list[int]:
+    """Delivery numbers present in any of the tables, ascending (one per weekly drop, so a short list)."""
+    numbers = reduce(DataFrame.union, [b.select("batch_no").where(F.col("batch_no").isNotNull()).distinct() for b in batches])
+    return sorted({r[0] for r in numbers.collect()})
 
 
 def run_incremental_history(
     spark: SparkSession, raw_dir: str, root: str, stop_after: int | None = None
 ) -> DataFrame:
-    """Apply every weekly delivery in order, resuming after the last committed one.
+    """Apply every weekly review delivery in order, resuming after the last committed one.
 
     ``stop_after`` applies only deliveries up to that number (a run stopped
     part way). Returns the latest history.
     """
-    raw = load_raw(spark, raw_dir)
     batch = read(spark, raw_dir, "review_batch")
-    start_history(spark, root, raw)
-    last = max(committed_deliveries(spark, root))
-    for k in delivery_numbers(batch):
-        if k <= last:
-            continue
-        if stop_after is not None and k > stop_after:
-            break
-        apply_delivery(spark, root, raw, batch, k)
-        last = k
-    return history_view(spark, root)
+    reviews = lambda k: Delivery(batch.where(F.col("batch_no") == k))
+    return follow_deliveries(DeliveredHistory(spark, root), load_raw(spark, raw_dir), delivery_numbers(batch), reviews, stop_after)
 
 
 def incremental_history(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -272,6 +100,41 @@ def incremental_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_incremental_history(spark, raw_dir, run_folder(spark, "incremental_history"))
 
 
+def run_full_delivery_history(
+    spark: SparkSession, raw_dir: str, root: str, stop_after: int | None = None
+) -> DataFrame:
+    """As :func:`run_incremental_history`, with changed businesses and reviewers, and every changed attribute tracked."""
+    batches = {name: read(spark, raw_dir, f"{name}_batch") for name in ("review", "business", "reviewer")}
+    records = lambda k: Delivery(*[b.where(F.col("batch_no") == k) for b in batches.values()])
+    history = DeliveredHistory(spark, root, "attributes")
+    return follow_deliveries(history, load_raw(spark, raw_dir), delivery_numbers(*batches.values()), records, stop_after)
+
+
+def full_delivery_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """History over all deliveries of reviews, businesses and reviewers."""
+    return run_full_delivery_history(spark, raw_dir, run_folder(spark, "full_delivery_history"))
+
+
+def history_compact(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """The incremental history, compacted after delivery 5 and again at the end."""
+    folder = root or run_folder(spark, "history_compact")
+    run_incremental_history(spark, raw_dir, folder, stop_after=5)
+    DeliveredHistory(spark, folder).compact()
+    run_incremental_history(spark, raw_dir, folder)
+    history = DeliveredHistory(spark, folder)
+    history.compact()
+    return history.table()
+
+
+def history_withdraw_delivery(spark: SparkSession, raw_dir: str, number: int = 4) -> DataFrame:
+    """The incremental history after its delivery ``number`` was found faulty and taken back."""
+    folder = run_folder(spark, "history_withdraw_delivery")
+    run_incremental_history(spark, raw_dir, folder)
+    history = DeliveredHistory(spark, folder)
+    history.withdraw(number)
+    return history.table()
+
+
 def history_as_of(spark: SparkSession, raw_dir: str, day: dt.date = dt.date(2022, 2, 20)) -> DataFrame:
     return H.history_as_of(incremental_history(spark, raw_dir), day)
 

@@ -46,9 +46,10 @@ REVIEW_FIELDS = (
 )
 REVIEW = StructType(_fields(REVIEW_FIELDS + ", src_file string"))
 
-REVIEW_BATCH = StructType(
-    _fields(REVIEW_FIELDS + ", batch_no bigint") + [StructField("received_at", TimestampNTZType())]
-)
+# What each delivered record carries besides its own fields.
+ARRIVAL = _fields("batch_no bigint") + [StructField("received_at", TimestampNTZType())]
+
+REVIEW_BATCH = StructType(_fields(REVIEW_FIELDS) + ARRIVAL)
 
 TIP = StructType(_fields("user_id string, business_id string, text string, date string, compliment_count bigint"))
 
@@ -59,6 +60,9 @@ REVIEWER = StructType(
     )
 )
 
+BUSINESS_BATCH = StructType(BUSINESS.fields + ARRIVAL)
+REVIEWER_BATCH = StructType([f for f in REVIEWER.fields if f.name != "src_file"] + ARRIVAL)
+
 LANDING_LINES = StructType(_fields("line_id bigint, file_name string, line_no bigint, line string"))
 
 # Table name -> declared schema.
@@ -67,6 +71,8 @@ ENTITIES = {
     "checkin": CHECKIN,
     "review": REVIEW,
     "review_batch": REVIEW_BATCH,
+    "business_batch": BUSINESS_BATCH,
+    "reviewer_batch": REVIEWER_BATCH,
     "tip": TIP,
     "reviewer": REVIEWER,
     "landing_lines": LANDING_LINES,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlight.sources.tables import create_marker, list_children, read_table, write_new_table
+from ledgerlight.sources.tables import create_marker, list_children, path_exists, read_table, write_new_table, write_text
 
 
 class StepLog:
@@ -21,6 +23,7 @@ class StepLog:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root.rstrip("/")
+        self._schemas: dict[str, StructType] = {}
 
     def committed(self) -> dict[int, str]:
         """Attempt of each committed step; the first by name, should a step have been committed twice."""
@@ -31,18 +34,35 @@ class StepLog:
                 found.setdefault(int(mark[1]), mark[2])
         return found
 
-    def write(self, step: int, tables: dict[str, DataFrame]) -> None:
+    def _path(self, name: str, step: int, attempt: str) -> str:
+        return f"{self.root}/{name}/attempt={step:08d}-{attempt}"
+
+    def _schema(self, name: str) -> StructType:
+        """The columns of a table, which are the same in all steps; a step without rows may have no file that tells them."""
+        if name not in self._schemas:
+            text = self.spark.read.text(f"{self.root}/schemas/{name}.json", wholetext=True).first()[0]
+            self._schemas[name] = StructType.fromJson(json.loads(text))
+        return self._schemas[name]
+
+    def write(self, step: int, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
         attempt = f"a{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
-            write_new_table(df, f"{self.root}/{name}/{step:08d}-{attempt}")
+            if not path_exists(self.spark, f"{self.root}/schemas/{name}.json"):
+                write_text(self.spark, f"{self.root}/schemas/{name}.json", df.schema.json())
+            write_new_table(df, self._path(name, step, attempt), partition_by=(partition_by or {}).get(name))
         create_marker(self.spark, f"{self.root}/commits/{step:08d}-{attempt}")
 
-    def read(self, name: str, step: int | None = None) -> DataFrame:
-        """Table ``name`` of one step, or of all committed steps with their number in the column ``step``."""
-        paths = {k: f"{self.root}/{name}/{k:08d}-{a}" for k, a in sorted(self.committed().items())}
-        if step is not None:
-            return read_table(self.spark, paths[step])
-        schema = read_table(self.spark, next(iter(paths.values()))).schema
-        rows = self.spark.read.schema(schema).parquet(*paths.values())
-        number = F.regexp_extract(F.col("_metadata.file_path"), r"/(\d{8,})-a[0-9a-f]{12}/[^/]*$", 1)
-        return rows.select("*", number.cast("int").alias("step"))
+    def steps(self, name: str) -> list[int]:
+        """Committed steps that hold a table ``name``."""
+        stored = set(list_children(self.spark, f"{self.root}/{name}"))
+        return [k for k, a in sorted(self.committed().items()) if f"attempt={k:08d}-{a}" in stored]
+
+    def read(self, name: str, step: int | list[int] | None = None) -> DataFrame:
+        """Table ``name`` of one step, or of several (by default all) with their number in the column ``step``."""
+        paths = {k: self._path(name, k, a) for k, a in sorted(self.committed().items())}
+        if isinstance(step, int):
+            return read_table(self.spark, paths[step], schema=self._schema(name))
+        chosen = [paths[k] for k in (self.steps(name) if step is None else step)]
+        schema = StructType([*self._schema(name), StructField("attempt", StringType())])
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*chosen)
+        return rows.withColumn("step", F.substring_index("attempt", "-", 1).cast("int")).drop("attempt")

@@ -83,6 +83,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, in place of one of the same name."""
+    hpath, fs = _jvm_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     hsrc, fs = _jvm_path(spark, src)
     hdst, _ = _jvm_path(spark, dst)

@@ -4,34 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlight.jobs import history as jobs
 from ledgerlight.jobs.common import load_raw
-from ledgerlight.sources.commits import StepLog
+from ledgerlight.jobs.delivered_history import DeliveredHistory, Delivery
 from ledgerlight.streaming.deliveries import for_each_delivery
 
 
 def stream_history_to(spark: SparkSession, raw_dir: str, landing: str, root: str) -> DataFrame:
     """Apply each streamed delivery once, in delivery order, as one step of the incremental history.
 
-    Delivered records are appended to a table under ``root`` (one folder per
-    delivery), which is the stream's memory of everything delivered so far.
-    A micro-batch applies one whole delivery on top of the last committed
-    history version; a delivery already committed is skipped, so replaying a
-    micro-batch after a failure changes nothing.
-    Returns the latest history.
+    A micro-batch applies one whole delivery. One that is already in the history
+    is skipped, so replaying a micro-batch after a failure changes nothing; one
+    that comes after a later delivery is an error. Returns the latest history.
     """
-    raw = load_raw(spark, raw_dir)
-    jobs.start_history(spark, root, raw)
-
-    log = StepLog(spark, f"{root}/delivered")
-
-    def apply(records: DataFrame, number: int, batch_id: int) -> None:
-        if number <= max(jobs.committed_deliveries(spark, root)):
-            return
-        if number not in log.committed():
-            log.write(number, {"records": records.drop("batch_no")})
-        delivered = log.read("records").withColumnRenamed("step", "batch_no")
-        jobs.apply_delivery(spark, root, raw, delivered, number)
-
-    for_each_delivery(spark, landing, f"{root}/_checkpoint", apply)
-    return jobs.history_view(spark, root)
+    history = DeliveredHistory(spark, root)
+    history.start(load_raw(spark, raw_dir))
+    for_each_delivery(spark, landing, f"{root}/_checkpoint", lambda records, number, _: history.take(number, Delivery(records)))
+    return history.table()

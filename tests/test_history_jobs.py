@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.jobs import history as J
 from ledgerlight.jobs import streams
+from ledgerlight.jobs.delivered_history import DeliveredHistory
 from ledgerlight.operators import history as H
 from ledgerlight.plans.wide import WIDE_KEY
 from ledgerlight.sources.tables import export_snapshot, run_folder, write_new_table
@@ -52,7 +53,7 @@ def test_restart_gives_the_same_history(spark, sf0001, full_history):
     hist, _ = full_history
     root = run_folder(spark, "test-restart")
     J.run_incremental_history(spark, sf0001, root, stop_after=3)
-    assert 0 < max(J.committed_deliveries(spark, root)) <= 3
+    assert 0 < max(DeliveredHistory(spark, root).applied()) <= 3
     resumed = J.run_incremental_history(spark, sf0001, root)
     assert resumed.exceptAll(hist).isEmpty() and hist.exceptAll(resumed).isEmpty()
     rerun = J.run_incremental_history(spark, sf0001, root)
@@ -126,3 +127,75 @@ def test_changes_between_pairs_updates_with_older_times(full_history):
             assert r.previous_latest_review_date is None or r.previous_latest_review_date < r.latest_review_date
         else:
             assert r.previous_latest_review_date is None
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_full_delivery_history_equals_full_merges(spark, sf0001):
+    """Also when stopped after any delivery: each one merged with a wide table rebuilt from all records so far."""
+    from ledgerlight.jobs.common import delivery_day, load_raw, read
+    from ledgerlight.plans.wide import RawEntities, reviews_with_deliveries, wide_table
+
+    raw = load_raw(spark, sf0001)
+    batches = {n: read(spark, sf0001, f"{n}_batch") for n in ("review", "business", "reviewer")}
+
+    def latest(base, batch, key, k):
+        came = batch.where(F.col("batch_no") <= k)
+        last = came.groupBy(key).agg(F.max("received_at").alias("received_at"))
+        new = came.join(last, [key, "received_at"]).drop("batch_no", "received_at")
+        return base.join(last, key, "left_anti").unionByName(new, allowMissingColumns=True)
+
+    expected = J.base_history(spark, sf0001)
+    root, folder = run_folder(spark, "test-full"), run_folder(spark, "test-full-merges")
+    for k in J.delivery_numbers(*batches.values()):
+        now = RawEntities(
+            latest(raw.business, batches["business"], "business_id", k), raw.checkin,
+            reviews_with_deliveries(raw.review, batches["review"].where(F.col("batch_no") <= k)), raw.tip,
+            latest(raw.reviewer, batches["reviewer"], "user_id", k),
+        )
+        merged = H.scd2_apply(expected, wide_table(now), WIDE_KEY, delivery_day(k), mode="attributes", rounding={"avg_stars_single_user": 6})
+        write_new_table(merged.history, f"{folder}/v{k}")
+        expected = spark.read.parquet(f"{folder}/v{k}")
+        J.run_full_delivery_history(spark, sf0001, root, stop_after=k)
+    assert same_rows(J.run_full_delivery_history(spark, sf0001, root), expected)
+
+
+def test_compacting_changes_only_the_files(spark, sf0001, full_history):
+    hist, _ = full_history
+    root = run_folder(spark, "test-compact")
+    assert same_rows(J.history_compact(spark, sf0001, root), hist)
+    compacted = DeliveredHistory(spark, root)
+    edition, applied = compacted.edition, compacted.applied()
+    compacted.compact()
+    assert compacted.edition == edition and len(applied) == 1
+    assert same_rows(J.run_incremental_history(spark, sf0001, root), hist)
+
+
+def test_withdrawn_delivery_never_was(spark, sf0001, tmp_path):
+    withdrawn = J.history_withdraw_delivery(spark, sf0001, 4)
+    for name in ("business", "checkin", "review", "tip", "reviewer"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    spark.read.parquet(f"{sf0001}/review_batch.parquet").where("batch_no <> 4").write.parquet(str(tmp_path / "review_batch.parquet"))
+    assert same_rows(withdrawn, J.incremental_history(spark, str(tmp_path)))
+
+
+def test_small_buckets_give_the_same_history(spark, sf0001):
+    from ledgerlight.jobs.common import load_raw, read
+    from ledgerlight.jobs.delivered_history import Delivery
+
+    raw, batch = load_raw(spark, sf0001), read(spark, sf0001, "review_batch")
+    first = J.delivery_numbers(batch)[0]
+    one = batch.where(F.col("batch_no") == first).orderBy("review_id", "date").limit(1)
+    whole, parts = (DeliveredHistory(spark, run_folder(spark, "test-buckets"), bucket_size=n) for n in (10**6, 20))
+
+    for history in (whole, parts):
+        history.start(raw)
+        history.take(first, Delivery(one))
+    assert same_rows(whole.table(), parts.table())
+    rows = parts.log.read("rows")
+    assert rows.where("step = 0").select("bucket").distinct().count() > 5
+    assert rows.where(f"step = {first}").select("bucket").distinct().count() <= 1
+    with pytest.raises(ValueError, match="older"):
+        parts.take(first - 1 or -1, Delivery(one))
