@@ -48,17 +48,28 @@ class Stored:
 MAP_BITS = 1 << 26
 
 
+def _marked(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """``df`` with ``_marked``: false only where ``key`` certainly isn't in the column of that name of ``wanted``."""
+    place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = wanted.select(bucket.alias("_bucket"), bit.alias("_bit")).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring(F.col("_marks"), (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = df.withColumns({"_bucket": bucket, "_bit": bit}).join(F.broadcast(marks), "_bucket", "left")
+    hit = byte.bitwiseAND(F.pow(F.lit(2), F.col("_bit") % 8).cast("int")) != 0
+    return marked.select(*df.columns, F.coalesce(hit, F.lit(False)).alias("_marked"))
+
+
 def likely_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Rows whose ``key`` is in the column of that name of ``wanted``, and a few others, without a shuffle.
 
     For joins that follow: long rows without a partner needn't be dealt out.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    marks = wanted.select(bucket.alias("_bucket"), bit.alias("_bit")).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
-    byte = F.conv(F.hex(F.substring(F.col("_marks"), (F.col("_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = df.withColumns({"_bucket": bucket, "_bit": bit}).join(F.broadcast(marks), "_bucket")
-    return marked.where(byte.bitwiseAND(F.pow(F.lit(2), F.col("_bit") % 8).cast("int")) != 0).select(*df.columns)
+    return _marked(df, key, wanted).where("_marked").drop("_marked")
+
+
+def surely_not_in(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows that ``likely_in`` leaves out."""
+    return _marked(df, key, wanted).where("NOT _marked").drop("_marked")
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
