@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm import line_quality, packing, repeated_spans, secret_scan, shingle_join
-from ledgerlight.llm.common import Stored
+from ledgerlight.llm.common import Stored, likely_in, surely_not_in
 
 
 #: Bytes of a passage that may not stand anywhere else: about 35 words.
@@ -21,14 +21,14 @@ PASSAGE = 200
 
 
 def _apart(docs: DataFrame) -> DataFrame:
-    """What the stages read, with each whole row in one column, so that no other column can clash with theirs."""
-    return docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    """What the stages read, with the rest of each row in one column, so that no other column can clash with theirs."""
+    return docs.select("doc_id", "text", "source", F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"))
 
 
 def _with_text(found: DataFrame, text, columns: list[str]) -> DataFrame:
     """The rows of ``_apart`` again, with a new text and its length."""
     new = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return found.withColumn("_text", text).select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in columns])
+    return found.withColumn("_text", text).select(*[(new[c] if c in new else F.col("_row").getField(c)).alias(c) for c in columns])
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +46,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Texts without words are alike to none and stay, as do rows without a doc_id.
     """
-    groups = shingle_join.similar_documents(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    others = shingle_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    # Most documents are certainly not among the others, and stay without being dealt out.
+    checked = likely_in(docs, "doc_id", others).join(others, "doc_id", "left_anti").select(*docs.columns)
+    return surely_not_in(docs, "doc_id", others).unionByName(checked)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,10 +58,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts stay as they are.
     """
     spans = repeated_spans.repeated_spans(docs, span=PASSAGE).withColumnRenamed("spans", "_spans")
-    found = _apart(docs).join(spans, "doc_id", "left")
+    found = _apart(likely_in(docs, "doc_id", spans)).join(spans, "doc_id", "left")
     rest = repeated_spans.without_spans(F.col("text"), repeated_spans.on_characters(F.col("text"), F.col("_spans"))).cast("string")
     left = found.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest))
-    return _with_text(left.where(F.col("_spans").isNull() | F.col("text").rlike(r"\S")), F.col("text"), docs.columns)
+    cut = _with_text(left.where(F.col("_spans").isNull() | F.col("text").rlike(r"\S")), F.col("text"), docs.columns)
+    return surely_not_in(docs, "doc_id", spans).unionByName(cut)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
