@@ -75,15 +75,14 @@ def ranked(docs: dict[int, str | None], query: str | None, k: int) -> list[tuple
     return [(d, -s) for s, d in sorted(scores)[:k] if s]
 
 
-def test_ranked_documents(spark, folder, monkeypatch):
-    # Small windows, so that bounds reject some; the workers get the value with the functions that use it.
+def test_ranked_documents(spark, folder):
     found = queries.ranked_documents(spark, folder).collect()
     items = [(r.item_id, r.text) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
     expected = [(i, n + 1, d, s) for i, text in items for n, (d, s) in enumerate(ranked(texts(), text, 20))]
     assert Counter((r.item_id, r["rank"], r.doc_id, r.score) for r in found) == Counter(expected)
 
 
-def test_search_in_windows_and_shards(spark, monkeypatch):
+def test_search_in_windows(monkeypatch):
     """One shard in many windows, searched in this process."""
     import pyarrow as pa
 
