@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions import parse_utc_timestamp
 from ledgerlight.jobs.common import load_raw, read
-from ledgerlight.operators.audit import dataset_profile, observe_audit, reconcile_counts, shard_counts
+from ledgerlight.operators.audit import dataset_profile, reconcile_counts, shard_counts
 from ledgerlight.operators.columns import (
     bound_outliers,
     cast_columns,
@@ -257,34 +257,7 @@ def business_hours_flat(spark: SparkSession, raw_dir: str) -> DataFrame:
     return flat
 
 
-# --- writing the cleaned entities -------------------------------------------------------------
-
-
-def write_clean_entities(spark: SparkSession, raw_dir: str, out_dir: str) -> dict[str, dict]:
-    """Write every cleaned entity and its audit row to new tables under ``out_dir``.
-
-    Audit counters are gathered as observed metrics while each cleaned table
-    is written, so the raw data is scanned once per entity. Returns the audit
-    counters by entity.
-    """
-    raw = load_raw(spark, raw_dir)
-    plans = {
-        "business": (E.business_rows(raw.business), E.BUSINESS_AUDITED, True),
-        "review": (E.review_rows(raw.review), E.REVIEW_AUDITED, True),
-        "tip": (E.tip_rows(raw.tip), E.TIP_AUDITED, False),
-        "user": (E.user_rows(raw.reviewer), E.USER_AUDITED, False),
-    }
-    audits = {}
-    for name, (before, audited, dedup) in plans.items():
-        observed, obs = observe_audit(before, f"{name}_audit", audited)
-        kept = E.filter_non_negative(observed, audited)
-        write_new_table(kept.distinct() if dedup else kept, f"{out_dir}/{name}")
-        audits[name] = obs.get
-        columns = [f"{c}_{what}_count" for what in ("negative", "null") for c in audited]
-        row = spark.createDataFrame([tuple(obs.get[c] for c in columns)], ", ".join(f"`{c}` bigint" for c in columns))
-        write_new_table(row, f"{out_dir}/{name}_audit")
-    write_new_table(E.checkin_counts(raw.checkin), f"{out_dir}/checkin_counts")
-    return audits
+# --- round trip ------------------------------------------------------------------------------
 
 
 def entity_roundtrip(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

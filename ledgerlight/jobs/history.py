@@ -19,8 +19,6 @@ from ledgerlight.operators import history as H
 from ledgerlight.plans.wide import WIDE_COLUMNS, WIDE_KEY, update_wide, wide_table
 from ledgerlight.sources.tables import (
     export_snapshot as copy_snapshot,
-    list_children,
-    path_exists,
     read_table,
     run_folder,
     write_new_table,
@@ -165,48 +163,3 @@ def wide_table_incremental(spark: SparkSession, raw_dir: str, root: str | None =
     updated = update_wide(stored, with_deliveries(raw, delivered), delivered)
     write_new_table(updated, f"{folder}/updated")
     return read_table(spark, f"{folder}/updated").select(*WIDE_COLUMNS)
-
-
-# --- the whole job ----------------------------------------------------------------------------
-
-
-def run(spark: SparkSession, raw_dir: str, out_dir: str, include_deliveries: bool, as_of) -> dict:
-    """One run of the project's job: clean, build the wide table, then start or merge the history.
-
-    Writes under ``out_dir``: cleaned entities and audit rows (``clean/``),
-    the wide table (``wide/``), a new history version (``history/v<N>``), the
-    keys set aside (``set_aside/v<N>``) and a snapshot of the history
-    (``snapshot/v<N>``). The first run initialises the history; later runs
-    merge into a new version and never write over the one they read.
-    """
-    from ledgerlight.jobs.cleaning import write_clean_entities
-
-    versions = [int(n[1:]) for n in list_children(spark, f"{out_dir}/history")
-                if n.startswith("v") and path_exists(spark, f"{out_dir}/history/{n}/_SUCCESS")]
-    n = (max(versions) + 1) if versions else 0
-    audits = write_clean_entities(spark, raw_dir, f"{out_dir}/clean/v{n}")
-    raw = load_raw(spark, raw_dir)
-    if include_deliveries:
-        raw = with_deliveries(raw, read(spark, raw_dir, "review_batch"))
-    write_new_table(wide_table(raw), f"{out_dir}/wide/v{n}")
-    wide = read_table(spark, f"{out_dir}/wide/v{n}")
-    set_aside = None
-    if versions:
-        current = read_table(spark, f"{out_dir}/history/v{max(versions)}")
-        applied = H.scd2_apply(current, wide, WIDE_KEY, as_of)
-        new_history, set_aside = applied.history, applied.set_aside
-    else:
-        new_history = H.scd2_init(wide, as_of)
-    write_new_table(new_history, f"{out_dir}/history/v{n}")
-    if set_aside is not None:
-        write_new_table(set_aside, f"{out_dir}/set_aside/v{n}")
-    history = read_table(spark, f"{out_dir}/history/v{n}")
-    copy_snapshot(history, f"{out_dir}/snapshot/v{n}")
-    return {"version": n, "history": history, "audits": audits}
-
-
-def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run 1 starts the history from the base tables; run 2 merges in all deliveries."""
-    folder = out_dir or run_folder(spark, "end_to_end_run")
-    run(spark, raw_dir, folder, include_deliveries=False, as_of=HISTORY_START)
-    return run(spark, raw_dir, folder, include_deliveries=True, as_of=CATCH_UP_DAY)["history"]

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.jobs.common import read
-from ledgerlight.sources.landing import FILE_SCHEMAS, classify_lines, quarantine, typed_records
-from ledgerlight.sources.tables import write_new_table
+from ledgerlight.sources.landing import classify_lines, typed_records
 
 
 def landing_parse(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -17,11 +16,3 @@ def landing_parse(spark: SparkSession, raw_dir: str) -> DataFrame:
 def landing_business(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Typed business records from the drop's business file, nested fields kept."""
     return typed_records(classify_lines(read(spark, raw_dir, "landing_lines")), "business.json")
-
-
-def ingest_drop(lines: DataFrame, out_dir: str) -> None:
-    """Write the parsed records of each file and the quarantined lines under ``out_dir``."""
-    classified = classify_lines(lines)
-    for name in FILE_SCHEMAS:
-        write_new_table(typed_records(classified, name), f"{out_dir}/{name.removesuffix('.json')}")
-    write_new_table(quarantine(classified), f"{out_dir}/quarantine")

@@ -8,18 +8,21 @@ rows without writing anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlight.jobs import cleaning, history
-from ledgerlight.jobs.common import CATCH_UP_DAY, load_raw
+from ledgerlight.jobs.common import CATCH_UP_DAY, HISTORY_START, load_raw, read, with_deliveries
 from ledgerlight.operators import history as H
 from ledgerlight.operators.audit import quality_audit
 from ledgerlight.operators.columns import filter_non_negative, order_by_key
 from ledgerlight.plans import entities as E
 from ledgerlight.plans.wide import WIDE_KEY, RawEntities, WideParts, join_wide
 from ledgerlight.sources.commits import StepLog
+from ledgerlight.sources.landing import FILE_SCHEMAS, classify_lines, quarantine, typed_records
 from ledgerlight.sources.shards import check_shards, read_manifest, read_shards
-from ledgerlight.sources.tables import run_folder
+from ledgerlight.sources.tables import export_snapshot, path_exists, run_folder
 
 
 def _write(spark: SparkSession, job: str, tables: dict[str, DataFrame], root: str | None = None) -> StepLog:
@@ -59,6 +62,24 @@ def checkin_counts(spark: SparkSession, raw_dir: str, root: str | None = None) -
     return _write(spark, "checkin_counts", {"checkin_counts": cleaning.checkin_counts(spark, raw_dir)}, root).read("checkin_counts", 0)
 
 
+def review_quarantine(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Write the reviews that cleaning rejects, with all their columns and the reason."""
+    rejected = {"quarantine": cleaning.review_quarantine_rows(read(spark, raw_dir, "review"))}
+    return _write(spark, "review_quarantine", rejected, root).read("quarantine", 0).select("review_id", "src_file", "reason")
+
+
+def landing_parse(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Write the ``status`` of every line of a raw file drop, the lines set aside (``quarantine``) and the records of the others.
+
+    Records lie in tables named like their files: ``business``, ``checkin`` and ``tip``.
+    """
+    log = _write(spark, "landing_parse", {"lines": classify_lines(read(spark, raw_dir, "landing_lines"))}, root)
+    lines = log.read("lines", 0)
+    good = lines.where("status = 'ok'")
+    log.write(1, {name.removesuffix(".json"): typed_records(good, name) for name in FILE_SCHEMAS} | {"quarantine": quarantine(lines)})
+    return lines.select("line_id", "file_name", "line_no", "status")
+
+
 def load_wide_table(spark: SparkSession, raw: RawEntities, root: str) -> DataFrame:
     """Write every cleaned entity with its audit, then the counts made from them, then the ``wide`` table.
 
@@ -125,9 +146,9 @@ def detect_changes(spark: SparkSession, raw_dir: str, root: str | None = None) -
     return _merged(spark, raw_dir, "detect_changes", root, merge).read("changes", 1)
 
 
-def _applied(apply, **options):
+def _applied(apply, as_of=CATCH_UP_DAY, **options):
     def merge(first: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
-        found = apply(first, batch, WIDE_KEY, CATCH_UP_DAY, **options)
+        found = apply(first, batch, WIDE_KEY, as_of, **options)
         return {"history": found.history, "set_aside": found.set_aside}
 
     return merge
@@ -147,3 +168,42 @@ def scd2_apply_attributes(spark: SparkSession, raw_dir: str, root: str | None =
     """As :func:`scd2_apply`, with any difference in a non-key column as a change."""
     options = {"mode": "attributes", "rounding": {"avg_stars_single_user": 6}}
     return _merged(spark, raw_dir, "scd2_apply_attributes", root, _applied(H.scd2_apply, **options)).read("history", 1)
+
+
+# --- the whole job ------------------------------------------------------------------------------
+
+
+def run(spark: SparkSession, raw: RawEntities, out_dir: str, as_of) -> DataFrame:
+    """One run of the whole job: clean, build the wide table, then start the history or merge into it.
+
+    Writes under ``out_dir``: cleaned entities, audits, counts and the wide table
+    (``tables/``, see :func:`load_wide_table`), a new version of the ``history``
+    with the keys ``set_aside``, and a copy of it in ``snapshot/v<N>``. A run that was
+    stopped can be repeated: what it left behind does not count.
+    """
+    log = StepLog(spark, f"{out_dir}/versions")
+    done = log.committed()
+    if done:
+        _copy_version(log, max(done), out_dir)
+    n = max(done) + 1 if done else 0
+    wide = load_wide_table(spark, raw, f"{out_dir}/tables/v{n}-{uuid.uuid4().hex[:12]}")
+    if done:
+        tables = _applied(H.scd2_apply, as_of=as_of)(log.read("history", max(done)), wide)
+    else:
+        tables = {"history": H.scd2_init(wide, as_of), "set_aside": wide.select(*WIDE_KEY).limit(0)}
+    log.write(n, tables)
+    _copy_version(log, n, out_dir)
+    return log.read("history", n)
+
+
+def _copy_version(log: StepLog, n: int, out_dir: str) -> None:
+    """Copy a version of the history, unless its copy exists."""
+    if not path_exists(log.spark, f"{out_dir}/snapshot/v{n}"):
+        export_snapshot(log.read("history", n), f"{out_dir}/snapshot/v{n}")
+
+
+def end_to_end_run(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Run 1 starts the history from the raw tables; run 2 has all delivered reviews among them and merges."""
+    folder, raw = root or run_folder(spark, "end_to_end_run"), load_raw(spark, raw_dir)
+    run(spark, raw, folder, HISTORY_START)
+    return run(spark, with_deliveries(raw, read(spark, raw_dir, "review_batch")), folder, CATCH_UP_DAY)

@@ -53,17 +53,16 @@ def dataset_profile(datasets: Mapping[str, DataFrame], exclude: Iterable[str] =
     return append_union(rows)
 
 
-def shard_counts(df: DataFrame, dataset: str, shard_column: str = "src_file") -> DataFrame:
-    """Rows per shard plus a total row (shard NULL), from one scan via ``rollup``."""
-    return (
-        df.rollup(shard_column)
-        .agg(F.count(F.lit(1)).alias("num_rows"), F.grouping(shard_column).alias("_total"))
-        .select(
-            F.lit(dataset).alias("dataset"),
-            F.when(F.col("_total") == 1, F.lit(None).cast("string")).otherwise(F.col(shard_column)).alias("src_file"),
-            F.col("num_rows"),
-        )
-    )
+def shard_counts(shards: DataFrame, dataset: str, combined: DataFrame | None = None, shard_column: str = "src_file") -> DataFrame:
+    """Rows of each shard, plus a row with a NULL shard that counts the ``combined`` table on its own.
+
+    The two counts come from separate scans, so a shard that got lost or was
+    loaded twice on the way into ``combined`` shows as a difference.
+    """
+    whole = shards if combined is None else combined
+    parts = shards.groupBy(F.col(shard_column).alias("src_file")).agg(F.count(F.lit(1)).alias("num_rows"))
+    total = whole.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(None).cast("string").alias("src_file"), "num_rows")
+    return parts.unionByName(total).select(F.lit(dataset).alias("dataset"), "src_file", "num_rows")
 
 
 def reconcile_counts(counts: DataFrame) -> None:
@@ -73,7 +72,7 @@ def reconcile_counts(counts: DataFrame) -> None:
     per shard, so only that small summary reaches the driver.
     """
     check = counts.groupBy("dataset").agg(
-        F.sum(F.when(F.col("src_file").isNotNull(), F.col("num_rows"))).alias("parts"),
+        F.coalesce(F.sum(F.when(F.col("src_file").isNotNull(), F.col("num_rows"))), F.lit(0)).alias("parts"),
         F.max(F.when(F.col("src_file").isNull(), F.col("num_rows"))).alias("whole"),
     )
     bad = check.where(~F.col("parts").eqNullSafe(F.col("whole"))).collect()

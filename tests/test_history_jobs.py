@@ -83,12 +83,6 @@ def test_incremental_equals_sequential_full_merges(spark, sf0001, full_history):
     assert h.exceptAll(hist).isEmpty() and hist.exceptAll(h).isEmpty()
 
 
-def test_end_to_end_equals_catch_up_merge(spark, sf0001):
-    e2e = J.end_to_end_run(spark, sf0001)
-    direct = J.scd2_apply(spark, sf0001)
-    assert e2e.exceptAll(direct).isEmpty() and direct.exceptAll(e2e).isEmpty()
-
-
 def test_snapshot_refuses_existing_destination(spark, sf0001):
     hist = J.base_history(spark, sf0001)
     dest = f"{run_folder(spark, 'test-snapshot')}/copy"

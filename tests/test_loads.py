@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlight.jobs import cleaning, history, loads
-from ledgerlight.jobs.common import read
+from ledgerlight.jobs import cleaning, history, landing, loads
+from ledgerlight.jobs.common import CATCH_UP_DAY, load_raw, read, with_deliveries
+from ledgerlight.plans.entities import clean_review
 from ledgerlight.sources.commits import StepLog
 from ledgerlight.sources.shards import IncompleteShards, write_shards
-from ledgerlight.sources.tables import run_folder
+from ledgerlight.sources.tables import list_children, run_folder
 
 
 def same_rows(a, b):
@@ -63,3 +64,31 @@ def test_written_tables(spark, sf0001):
         root = run_folder(spark, "test-written")
         assert same_rows(job(spark, sf0001, root), lazy(spark, sf0001)), job.__name__
         assert all(StepLog(spark, root).read(name).columns for name in others)
+
+
+def test_whole_job(spark, sf0001, monkeypatch):
+    root = run_folder(spark, "test-whole-job")
+    merged = loads.end_to_end_run(spark, sf0001, root)
+    assert same_rows(merged, history.scd2_apply(spark, sf0001))
+    all_reviews = with_deliveries(load_raw(spark, sf0001), read(spark, sf0001, "review_batch"))
+    tables = [StepLog(spark, f"{root}/tables/{name}") for name in list_children(spark, f"{root}/tables")]
+    assert same_rows(tables[1].read("review", 0), clean_review(all_reviews.review).table)
+    assert same_rows(spark.read.parquet(f"{root}/snapshot/v1"), merged)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(loads, "join_wide", lambda parts: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.run(spark, all_reviews, root, CATCH_UP_DAY)
+    assert same_rows(loads.run(spark, all_reviews, root, CATCH_UP_DAY), merged)
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd"])
+def test_quarantine_and_parsed_lines_are_written(spark, request, tables):
+    raw_dir, root = request.getfixturevalue(tables), run_folder(spark, "test-parsed")
+    assert same_rows(loads.landing_parse(spark, raw_dir, root), landing.landing_parse(spark, raw_dir))
+    log = StepLog(spark, root)
+    written = sum(log.read(name, 1).count() for name in ("business", "checkin", "tip", "quarantine"))
+    assert written == read(spark, raw_dir, "landing_lines").count()
+    root = run_folder(spark, "test-rejected")
+    assert same_rows(loads.review_quarantine(spark, raw_dir, root), cleaning.review_quarantine(spark, raw_dir))
+    assert {"text", "stars", "reason"} < set(StepLog(spark, root).read("quarantine", 0).columns)

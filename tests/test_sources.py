@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlight.jobs import cleaning
 from ledgerlight.jobs.common import read
+from ledgerlight.operators.audit import observe_audit, quality_audit, reconcile_counts, shard_counts
 from ledgerlight.operators.columns import cast_columns
+from ledgerlight.plans import entities as E
 from ledgerlight.session import scale_settings
 from ledgerlight.sources.tables import read_entity, run_folder, write_new_table
 
@@ -63,12 +65,15 @@ def test_scale_settings_size_partitions():
 
 
 def test_observed_audit_equals_audit_aggregate(spark, sf0001):
-    from ledgerlight.jobs.cleaning import write_clean_entities
-    from ledgerlight.plans import entities as E
-
-    out = run_folder(spark, "test-clean-entities")
-    audits = write_clean_entities(spark, sf0001, out)
-    direct = E.clean_review(read(spark, sf0001, "review")).audit.first().asDict()
-    assert audits["review"] == direct
-    written = spark.read.parquet(f"{out}/review")
-    assert written.exceptAll(E.clean_review(read(spark, sf0001, "review")).table).isEmpty()
+    rows = E.review_rows(read(spark, sf0001, "review"))
+    observed, counters = observe_audit(rows, "reviews", E.REVIEW_AUDITED)
+    observed.write.format("noop").mode("overwrite").save()
+    assert counters.get == quality_audit(rows, E.REVIEW_AUDITED).first().asDict()
+
+
+def test_lost_shard_fails_reconciling(spark, sf0001):
+    reviews = read(spark, sf0001, "review")
+    reconcile_counts(shard_counts(reviews, "review", reviews))
+    lost = reviews.where("src_file <> 'review_11.json'")
+    with pytest.raises(ValueError, match="review"):
+        reconcile_counts(shard_counts(reviews, "review", lost))
