@@ -7,6 +7,8 @@ or not the session runs in ANSI mode.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,6 @@ NOT_ALNUM = "[^A-Za-z0-9]"
 
 # The one date-time layout the raw files use.
 DATETIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-DATETIME_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Separator of packed lists (categories, check-in times, elite years, friends).
 LIST_SEPARATOR = ", "
@@ -33,8 +34,10 @@ def normalize_id(c: str | Column, pattern: str = NOT_ALNUM) -> Column:
     return F.regexp_replace(col_of(c), pattern, "")
 
 
-def parse_utc_timestamp(c: str | Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` read as UTC wall time; anything else is NULL.
+def parse_utc_timestamp(c: str | Column, layout: str = DATETIME_FORMAT) -> Column:
+    """Parse text of exactly the given layout, read as UTC wall time; anything else is NULL.
+
+    A layout is made of ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` with signs and spaces between them.
 
     The shape check rejects date-only values, padding and other layouts; the
     strict parser then rejects impossible fields (month 13, Feb 30, hour 25).
@@ -42,14 +45,16 @@ def parse_utc_timestamp(c: str | Column) -> Column:
     time zone and never falls into a daylight-saving gap.
     """
     s = col_of(c)
-    parsed = F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(DATETIME_FORMAT + "X"))
-    return F.when(s.rlike(DATETIME_SHAPE), parsed)
+    parsed = F.try_to_timestamp(F.concat(s, F.lit("Z")), F.lit(layout + "X"))
+    shape = re.sub("[A-Za-z]", "[0-9]", re.sub("([^A-Za-z ])", r"\\\1", layout))
+    return F.when(s.rlike(f"^{shape}$"), parsed)
 
 
-def parse_utc_date(c: str | Column) -> Column:
-    """Calendar date of a valid ``yyyy-MM-dd HH:mm:ss`` value, else NULL."""
+def parse_utc_date(c: str | Column, layout: str = DATETIME_FORMAT) -> Column:
+    """Calendar date of text of exactly the given layout, else NULL."""
     s = col_of(c)
-    return F.when(parse_utc_timestamp(s).isNotNull(), F.to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
+    part = lambda name: F.substring(s, layout.index(name) + 1, len(name)).try_cast("int")
+    return F.when(parse_utc_timestamp(s, layout).isNotNull(), F.make_date(part("yyyy"), part("MM"), part("dd")))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlight.functions import elite_years
+from ledgerlight.functions import elite_years, parse_utc_date, parse_utc_timestamp
 from ledgerlight.jobs import cleaning
 from ledgerlight.operators.columns import bound_outliers, cast_columns
 from ledgerlight.sources.landing import line_status
@@ -44,3 +44,11 @@ def test_rejected_and_accepted_deliveries_add_up(spark, odd):
     accepted = "stars >= 0 AND useful BETWEEN 0 AND 2147483647 AND funny BETWEEN 0 AND 2147483647 AND cool BETWEEN 0 AND 2147483647"
     total, kept = duckdb_rows(odd, f"SELECT count(*), count(*) FILTER ({accepted}) FROM review_batch")[0]
     assert cleaning.review_batch_quarantine(spark, odd).count() == total - kept
+
+
+def test_dates_of_other_layouts(spark):
+    df = spark.createDataFrame([("2020-02-29",), ("2021-02-29",), ("2020-02-29 10:00:00",), ("29.02.2020 10:30",), ("29x02x2020 10:30",), (None,)], "x string")
+    day, minute = "yyyy-MM-dd", "dd.MM.yyyy HH:mm"
+    found = df.select(parse_utc_date("x", day), parse_utc_date("x", minute), parse_utc_timestamp("x", minute), parse_utc_timestamp("x", day)).collect()
+    assert [[str(v) if v else v for v in r] for r in found] == [
+        ["2020-02-29", None, None, "2020-02-29 00:00:00"], [None] * 4, [None] * 4, [None, "2020-02-29", "2020-02-29 10:30:00", None], [None] * 4, [None] * 4]
