@@ -21,7 +21,7 @@ from ledgerlight import schemas
 from ledgerlight.functions import normalize_id, parse_utc_timestamp
 from ledgerlight.plans import entities as E
 from ledgerlight.sources.commits import StepLog
-from ledgerlight.sources.tables import read_table, write_new_table, write_table
+from ledgerlight.sources.tables import read_table, reliable_copy, write_new_table, write_table
 
 MANIFEST = "batch_no bigint, path string"
 
@@ -69,33 +69,50 @@ def valid_pairs(reviews: DataFrame) -> DataFrame:
     return rows.select("business_id", "user_id").distinct()
 
 
-def stream_reviewer_counts_to(spark: SparkSession, base_reviews: DataFrame, landing: str, out: str) -> DataFrame:
+#: A bucket of the known pairs is made for about so many base reviews, and written by so many tasks.
+REVIEWS_PER_BUCKET, TASKS_PER_BUCKET = 500_000, 16
+
+
+def stream_reviewer_counts_to(
+    spark: SparkSession, base_reviews: DataFrame, landing: str, out: str, bucket_size: int = REVIEWS_PER_BUCKET
+) -> DataFrame:
     """Keep distinct-reviewer counts current as deliveries stream in; return the current counts.
 
-    State is the set of (business, user) pairs seen so far: step 0 holds those
-    of the base reviews, and each delivery adds the pairs not seen before and
-    the new counts of the businesses it touched. The current count of a
-    business is its latest one.
+    State is the set of (business, user) pairs seen so far, in buckets by
+    business. A delivery opens only the buckets of the businesses that it
+    names. It adds the pairs that are new there and, for each business, how many
+    reviewers they bring; a business's current count is the sum of these.
     """
     log = StepLog(spark, out)
     counted = F.count("user_id").cast("int").alias("num_of_user_who_reviewed")
+
+    def add(step: int, pairs: DataFrame, more: dict[str, DataFrame] | None = None) -> None:
+        spread = pairs.repartition("bucket", F.pmod(F.xxhash64("user_id"), F.lit(TASKS_PER_BUCKET)))
+        counts = pairs.groupBy("business_id").agg(counted)
+        log.write(step, {"pairs": spread, "counts": counts} | (more or {}), {"pairs": ["bucket"]})
+
+    def in_buckets(pairs: DataFrame, buckets: int) -> DataFrame:
+        return pairs.withColumn("bucket", F.pmod(F.xxhash64("business_id"), F.lit(buckets)).cast("int"))
+
     if 0 not in log.committed():
-        pairs = valid_pairs(base_reviews)
-        log.write(0, {"pairs": pairs, "counts": pairs.groupBy("business_id").agg(counted)})
+        buckets = 1 + base_reviews.count() // bucket_size
+        layout = spark.range(1, numPartitions=1).select(F.lit(buckets).cast("int").alias("buckets"))
+        add(0, reliable_copy(in_buckets(valid_pairs(base_reviews), buckets), "base-pairs"), {"layout": layout})
+    buckets = log.read("layout", 0).first()[0]
 
     def apply(records: DataFrame, number: int, batch_id: int) -> None:
         if batch_id + 1 in log.committed():
             return
-        fresh = valid_pairs(records.drop("batch_no", "received_at").withColumn("src_file", F.lit(None).cast("string")))
-        touched = fresh.select("business_id").distinct()
-        seen = log.read("pairs").drop("step").join(touched, "business_id", "left_semi")
-        same = (fresh["business_id"] == seen["business_id"]) & fresh["user_id"].eqNullSafe(seen["user_id"])
-        counts = seen.unionByName(fresh).distinct().groupBy("business_id").agg(counted)
-        log.write(batch_id + 1, {"pairs": fresh.join(seen, same, "left_anti"), "counts": counts})
+        rows = records.drop("batch_no", "received_at").withColumn("src_file", F.lit(None).cast("string"))
+        fresh = in_buckets(valid_pairs(rows), buckets)
+        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        seen = log.read("pairs").where(F.col("bucket").isin(touched)).select(F.col("business_id").alias("_business"), F.col("user_id").alias("_user"))
+        same = (F.col("business_id") == F.col("_business")) & F.col("user_id").eqNullSafe(F.col("_user"))
+        add(batch_id + 1, reliable_copy(fresh.join(seen, same, "left_anti"), "new-pairs"))
 
     for_each_delivery(spark, landing, f"{out}/_checkpoint", apply)
     return log.read("counts").groupBy("business_id").agg(
-        F.max_by("num_of_user_who_reviewed", "step").alias("num_of_user_who_reviewed")
+        F.sum("num_of_user_who_reviewed").cast("int").alias("num_of_user_who_reviewed")
     )
 
 

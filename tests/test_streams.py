@@ -9,7 +9,7 @@ from ledgerlight.streaming import deliveries as D
 
 
 def _reviewer_counts(spark, raw_dir, landing, out):
-    return D.stream_reviewer_counts_to(spark, read(spark, raw_dir, "review"), landing, out)
+    return D.stream_reviewer_counts_to(spark, read(spark, raw_dir, "review"), landing, out, bucket_size=100)
 
 
 JOBS = {
