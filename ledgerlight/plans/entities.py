@@ -129,6 +129,17 @@ def clean_review(raw: DataFrame) -> Cleaned:
     return _cleaned(review_rows(raw), REVIEW_AUDITED)
 
 
+def review_ratings(raw: DataFrame) -> DataFrame:
+    """The ratings in :func:`clean_review`, one row each, without the texts, which would be most of what moves.
+
+    ``digest`` stands for the columns left out, so that different reviews stay apart and equal ones count once.
+    """
+    values = ["review_id", "useful", "funny", "cool", "text"]
+    digest = F.xxhash64(*values, *[F.col(c).isNull() for c in values]).alias("digest")
+    valid = filter_non_negative(review_rows(raw), REVIEW_AUDITED)
+    return valid.select("user_id", "business_id", "stars", "review_date", digest).distinct()
+
+
 def valid_review_filter() -> F.Column:
     return non_negative(["stars", "useful", "funny", "cool"])
 

@@ -33,3 +33,10 @@ def test_topics_cover_every_review_with_words(spark, odd):
     assert found.where("topic IS NULL OR top_terms IS NULL OR weight <= 0").isEmpty()
     words = text.review_tokens(spark, odd).where(F.exists("tokens", lambda t: t != "")).select("review_id").distinct().count()
     assert 0 < found.select("review_id").distinct().count() <= words
+
+
+def test_a_reviewers_offers_are_dealt_out_once(spark):
+    ratings = spark.createDataFrame([(f"u{i % 7}", f"b{i % 5}", float(i % 4 + 1)) for i in range(60)], "user_id string, business_id string, stars double")
+    plan = recommendations.recommend(ratings)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(user_id" in line]
+    assert dealt and not any("business_id" in line or ", b#" in line for line in dealt)
