@@ -21,3 +21,16 @@ def test_term_weights_of_common_and_rare_terms(spark, monkeypatch):
     weight = lambda tf, df: (tf, round(tf * math.log(4 / (df + 1)), 9))
     assert found == {("a", "x"): weight(2, 3), ("a", "y"): weight(1, 2), ("b", "x"): weight(1, 3), ("b", "y"): weight(1, 2),
                      ("b", "z"): weight(1, 1), ("c", "x"): weight(1, 3), ("c", "w"): weight(1, 1)}
+
+
+def test_stars_model_learns_in_no_more_tasks_than_cores(spark, sf0001, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    def fit(self, rows):
+        raise Seen(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(LogisticRegression, "fit", fit)
+    train = jobs.labelled_reviews(spark, sf0001).repartition(3 * spark.sparkContext.defaultParallelism)
+    with pytest.raises(Seen) as seen:
+        jobs.train_stars_model(train)
+    assert seen.value.args[0] <= spark.sparkContext.defaultParallelism
