@@ -34,3 +34,15 @@ def test_stars_model_learns_in_no_more_tasks_than_cores(spark, sf0001, monkeypat
     with pytest.raises(Seen) as seen:
         jobs.train_stars_model(train)
     assert seen.value.args[0] <= spark.sparkContext.defaultParallelism
+
+
+def test_topics_learn_from_words_made_once(spark, sf0001, monkeypatch):
+    from pyspark.ml import Pipeline
+
+    def fit(self, docs):
+        raise Seen(docs.inputFiles())
+
+    monkeypatch.setattr(Pipeline, "fit", fit)
+    with pytest.raises(Seen) as seen:
+        jobs.review_topics(spark, sf0001)
+    assert seen.value.args[0] and not any("review.parquet" in f for f in seen.value.args[0])
