@@ -85,7 +85,7 @@ def user_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def pair_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return E.pair_summary(E.clean_review(read(spark, raw_dir, "review")).table)
+    return E.pair_summary(E.review_ratings(read(spark, raw_dir, "review")))
 
 
 def wide_table(spark: SparkSession, raw_dir: str) -> DataFrame:

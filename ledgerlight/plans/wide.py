@@ -60,7 +60,7 @@ class WideParts:
 
 def wide_parts(raw: RawEntities) -> WideParts:
     business = E.clean_business(raw.business).table
-    review = E.clean_review(raw.review).table
+    review = E.review_ratings(raw.review)
     tips = E.clean_tip(raw.tip).table
     return WideParts(
         tip_counts=E.tip_counts(tips),

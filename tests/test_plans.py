@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ledgerlight.jobs import analytics, cleaning, history
+from ledgerlight.jobs.common import load_raw, read
+from ledgerlight.plans import entities as E
+from ledgerlight.plans.wide import wide_table
+from tests.conftest import assert_same_bag
 
 
 def _plan(df) -> str:
@@ -38,3 +42,12 @@ def test_columns_are_pruned(spark, sf0001):
 
 def test_small_business_side_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in _plan(cleaning.wide_table(spark, sf0001))
+
+
+def test_ratings_are_those_of_the_clean_reviews_and_move_without_texts(spark, odd):
+    raw = read(spark, odd, "review")
+    columns = ["user_id", "business_id", "stars", "review_date"]
+    ratings = E.review_ratings(raw)
+    assert_same_bag(ratings.select(*columns).collect(), E.clean_review(raw).table.select(*columns).collect())
+    moved = wide_table(load_raw(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in moved.splitlines() if "Aggregate" in line and "text#" in line and "review_date#" in line and "xxhash64" not in line]
