@@ -46,3 +46,11 @@ def test_topics_learn_from_words_made_once(spark, sf0001, monkeypatch):
     with pytest.raises(Seen) as seen:
         jobs.review_topics(spark, sf0001)
     assert seen.value.args[0] and not any("review.parquet" in f for f in seen.value.args[0])
+
+
+def test_edges_are_numbered_for_the_iterations(spark, monkeypatch):
+    kept, copy = [], graph._reliable
+    monkeypatch.setattr(graph, "_reliable", lambda df: kept.append(dict(df.dtypes)) or copy(df))
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
+    assert {r.id for r in graph.pagerank(edges).collect()} == {"a", "b", "c"}
+    assert [t for t in kept if "w" in t] == [{"u": "bigint", "v": "bigint", "w": "double"}]
