@@ -54,3 +54,11 @@ def test_edges_are_numbered_for_the_iterations(spark, monkeypatch):
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "src string, dst string")
     assert {r.id for r in graph.pagerank(edges).collect()} == {"a", "b", "c"}
     assert [t for t in kept if "w" in t] == [{"u": "bigint", "v": "bigint", "w": "double"}]
+
+
+def test_shingles_are_kept_as_hashes(spark, monkeypatch):
+    kept, copy = [], text.reliable_copy
+    monkeypatch.setattr(text, "reliable_copy", lambda df: kept.append(dict(df.dtypes)) or copy(df))
+    docs = spark.createDataFrame([("a", "one two three four five six"), ("b", "One two  three four five six"), ("c", "one two")], "id string, text string")
+    assert [tuple(r) for r in text.near_duplicate_pairs(docs, "id", "text").collect()] == [("a", "b", 1.0)]
+    assert kept[0] == {"id": "string", "sh": "array<bigint>"}
