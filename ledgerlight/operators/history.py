@@ -63,6 +63,8 @@ def classify(
     mode: str = "newer",
     tracked: list[str] | None = None,
     rounding: dict[str, int] | None = None,
+    places: dict[str, Column] | None = None,
+    ends_marked: bool = True,
 ) -> DataFrame:
     """Batch rows and open history rows, side by side per key, with their fate.
 
@@ -72,18 +74,28 @@ def classify(
     ``_had_open`` (key has exactly one open row),
     ``_change`` (batch row that is new or changed),
     ``_close`` (open row whose key has a changed batch row).
+
+    ``places`` are columns made from the key, by which rows are dealt out
+    instead, and which the result has too. Rows that lie together and have much
+    in common then stay together, and take far less room as they move.
+    Without ``ends_marked`` every history row is flagged, and only the latest of a key are open.
     """
     if mode not in MODES:
         raise ValueError(f"mode {mode!r} not supported; choose from {MODES}")
-    cols = data_columns(history)
+    cols, places = data_columns(history), places or {}
     compare = [order_column] if mode == "newer" else (tracked or [c for c in cols if c not in key])
     rounding = rounding or {}
     b = batch.select(*cols, *[F.lit(None).cast(t).alias(c) for c, t in history.select(*VALIDITY).dtypes],
                      F.lit("b").alias("_src"))
     h = history.where(F.col("flag")).select(*cols, *VALIDITY, F.lit("h").alias("_src"))
-    w = Window.partitionBy(*key)
+    w = Window.partitionBy(*places, *key)
     is_b, is_h = F.col("_src") == "b", F.col("_src") == "h"
-    sided = b.unionByName(h).select(
+    rows = b.unionByName(h)
+    if places:
+        rows = rows.withColumns(places).repartition(*places)
+    if not ends_marked:
+        rows = rows.withColumn("_latest", F.max("start_date").over(w)).where(is_b | (F.col("start_date") == F.col("_latest"))).drop("_latest")
+    sided = rows.select(
         "*",
         F.count(F.when(is_b, 1)).over(w).alias("_n_b"),
         F.count(F.when(is_h, 1)).over(w).alias("_n_h"),
@@ -101,7 +113,7 @@ def classify(
         )
     change = is_b & ~set_aside & (~had_open | F.coalesce(changed, F.lit(False)))
     flagged = sided.select(
-        *cols, *VALIDITY, "_src", set_aside.alias("_set_aside"), had_open.alias("_had_open"), change.alias("_change")
+        *cols, *places, *VALIDITY, "_src", set_aside.alias("_set_aside"), had_open.alias("_had_open"), change.alias("_change")
     )
     key_changed = F.max(F.when(F.col("_change") & F.col("_had_open"), 1)).over(w).isNotNull()
     return flagged.withColumn("_close", (F.col("_src") == "h") & ~F.col("_set_aside") & key_changed)
@@ -136,15 +148,15 @@ def _assemble(history: DataFrame, c: DataFrame, as_of, successors: bool) -> Data
     cols = data_columns(history)
     day = F.lit(_as_date(as_of))
     kept_closed = history.where(~F.col("flag")).select(*cols, *VALIDITY)
-    open_rows = c.where(F.col("_src") == "h").select(
+    is_h, close = F.col("_src") == "h", F.col("_close")
+    opening = F.col("_change") if successors else F.col("_change") & ~F.col("_had_open")
+    current = c.where(is_h | opening).select(
         *cols,
-        "start_date",
-        F.when(F.col("_close"), day).otherwise(F.col("end_date")).alias("end_date"),
-        F.when(F.col("_close"), F.lit(False)).otherwise(F.col("flag")).alias("flag"),
+        F.when(is_h, F.col("start_date")).otherwise(day).alias("start_date"),
+        F.when(close, day).when(is_h, F.col("end_date")).otherwise(F.lit(FAR_DATE)).alias("end_date"),
+        (~close).alias("flag"),
     )
-    opening = F.col("_change") if successors else F.col("_change") & ~F.col("_had_open")
-    opened = scd2_init(c.where(opening).select(*cols), as_of)
-    return kept_closed.unionByName(open_rows).unionByName(opened)
+    return kept_closed.unionByName(current)
 
 
 def merge_expire_insert(history: DataFrame, batch: DataFrame, key: list[str], as_of, **kwargs) -> Applied:

@@ -129,15 +129,23 @@ def clean_review(raw: DataFrame) -> Cleaned:
     return _cleaned(review_rows(raw), REVIEW_AUDITED)
 
 
-def review_ratings(raw: DataFrame) -> DataFrame:
-    """The ratings in :func:`clean_review`, one row each, without the texts, which would be most of what moves.
+def rating_rows(raw: DataFrame) -> DataFrame:
+    """Valid reviews without their texts, which would be most of what moves; equal reviews are still repeated.
 
-    ``digest`` stands for the columns left out, so that different reviews stay apart and equal ones count once.
+    ``digest`` stands for the columns left out, so that different reviews stay apart.
     """
     values = ["review_id", "useful", "funny", "cool", "text"]
     digest = F.xxhash64(*values, *[F.col(c).isNull() for c in values]).alias("digest")
     valid = filter_non_negative(review_rows(raw), REVIEW_AUDITED)
-    return valid.select("user_id", "business_id", "stars", "review_date", digest).distinct()
+    return valid.select("user_id", "business_id", "stars", "review_date", digest)
+
+
+def review_ratings(raw: DataFrame) -> DataFrame:
+    """The ratings in :func:`clean_review`, one row each.
+
+    They are dealt out by reviewer and business, which also serves the summaries made of them.
+    """
+    return rating_rows(raw).repartition("user_id", "business_id").distinct()
 
 
 def valid_review_filter() -> F.Column:
@@ -151,9 +159,12 @@ def reviewer_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def pair_summary(clean: DataFrame) -> DataFrame:
-    """Mean rating and latest review time per (user, business); NULL users form one group per business."""
-    return clean.groupBy("user_id", "business_id").agg(
+def pair_summary(clean: DataFrame, *places: str) -> DataFrame:
+    """Mean rating and latest review time per (user, business); NULL users form one group per business.
+
+    ``places`` are columns that follow from user and business, by which the rows may have been dealt out.
+    """
+    return clean.groupBy(*places, "user_id", "business_id").agg(
         F.avg("stars").alias("avg_stars_single_user"), F.max("review_date").alias("latest_review_date")
     )
 
