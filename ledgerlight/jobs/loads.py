@@ -11,12 +11,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlight.jobs import cleaning, history
 from ledgerlight.jobs.common import CATCH_UP_DAY, HISTORY_START, load_raw, read, with_deliveries
 from ledgerlight.operators import history as H
 from ledgerlight.operators.audit import quality_audit
 from ledgerlight.operators.columns import filter_non_negative, order_by_key
+from ledgerlight.operators.joins import distinct_by_few
 from ledgerlight.plans import entities as E
 from ledgerlight.plans.wide import WIDE_KEY, RawEntities, WideParts, join_wide
 from ledgerlight.sources.commits import StepLog
@@ -94,7 +96,11 @@ def load_wide_table(spark: SparkSession, raw: RawEntities, root: str) -> DataFra
     tables = {"checkin_counts": E.checkin_counts(raw.checkin)}
     for name, (rows, audited, distinct) in before.items():
         kept = filter_non_negative(rows, audited)
-        tables |= {name: kept.distinct() if distinct else kept, f"{name}_audit": quality_audit(rows, audited)}
+        if name == "review":
+            kept = distinct_by_few(kept, ["review_id", "text"])
+        elif distinct:
+            kept = kept.distinct()
+        tables |= {name: kept, f"{name}_audit": quality_audit(rows, audited)}
     log = StepLog(spark, root)
     if 0 not in log.committed():
         log.write(0, tables)
@@ -108,7 +114,7 @@ def load_wide_table(spark: SparkSession, raw: RawEntities, root: str) -> DataFra
             business_dimension=E.business_dimension(log.read("business", 0)),
             pair_summary=E.pair_summary(log.read("review", 0)),
             user_dimension=E.user_dimension(raw.reviewer),
-        ))})
+        )).sortWithinPartitions("business_id", "user_id")})
     return log.read("wide", 2)
 
 
@@ -135,7 +141,10 @@ def scd2_init(spark: SparkSession, raw_dir: str, root: str | None = None) -> Dat
 
 def _merged(spark: SparkSession, raw_dir: str, job: str, root: str | None, merge) -> StepLog:
     """Write the first history and the caught-up wide table (step 0), then what ``merge`` makes of them (step 1)."""
-    log = _write(spark, job, {"first": history.base_history(spark, raw_dir), "batch": history.snapshot_with_all_deliveries(spark, raw_dir)}, root)
+    log = _write(spark, job, {
+        "first": history.base_history(spark, raw_dir).sortWithinPartitions("business_id", "user_id"),
+        "batch": history.snapshot_with_all_deliveries(spark, raw_dir).sortWithinPartitions("business_id", "user_id"),
+    }, root)
     log.write(1, merge(log.read("first", 0), log.read("batch", 0)))
     return log
 
@@ -148,7 +157,9 @@ def detect_changes(spark: SparkSession, raw_dir: str, root: str | None = None) -
 
 def _applied(apply, as_of=CATCH_UP_DAY, **options):
     def merge(first: DataFrame, batch: DataFrame) -> dict[str, DataFrame]:
-        found = apply(first, batch, WIDE_KEY, as_of, **options)
+        # A business's rows share most columns, so they move together, in several parts if they are many.
+        part = F.pmod(F.xxhash64("user_id"), F.lit(8))
+        found = apply(first, batch, WIDE_KEY, as_of, places={"place": F.xxhash64("business_id", part)}, **options)
         return {"history": found.history, "set_aside": found.set_aside}
 
     return merge
