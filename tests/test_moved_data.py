@@ -62,3 +62,31 @@ def test_shingles_are_kept_as_hashes(spark, monkeypatch):
     docs = spark.createDataFrame([("a", "one two three four five six"), ("b", "One two  three four five six"), ("c", "one two")], "id string, text string")
     assert [tuple(r) for r in text.near_duplicate_pairs(docs, "id", "text").collect()] == [("a", "b", 1.0)]
     assert kept[0] == {"id": "string", "sh": "array<bigint>"}
+
+
+def test_stored_history_keeps_a_business_together(spark, sf0001):
+    from ledgerlight.jobs.common import load_raw
+    from ledgerlight.jobs.delivered_history import DeliveredHistory
+    from ledgerlight.sources.tables import run_folder
+
+    history = DeliveredHistory(spark, run_folder(spark, "test-order"))
+    history.start(load_raw(spark, sf0001))
+    files = {}
+    for r in history.log.read("rows", 0).selectExpr("_metadata.file_path AS f", "_metadata.row_index AS i", "business_id").collect():
+        files.setdefault(r.f, []).append((r.i, r.business_id))
+    for rows in files.values():
+        ids = [b for _, b in sorted(rows)]
+        assert ids == sorted(ids)
+
+
+def test_only_reviews_that_may_repeat_are_compared(spark, monkeypatch):
+    from ledgerlight.operators import joins
+
+    kept, copy = [], joins.reliable_copy
+    monkeypatch.setattr(joins, "reliable_copy", lambda df, label: kept.append(copy(df, label)) or kept[-1])
+    # Made up: two equal reviews, two that differ in their stars alone, and a single one.
+    rows = [("a", "good", 5.0), ("a", "good", 5.0), ("b", "bad", 1.0), ("b", "bad", 2.0), ("c", None, 3.0)]
+    df = spark.createDataFrame(rows, "review_id string, text string, stars double")
+    found = [tuple(r) for r in joins.distinct_by_few(df, ["review_id", "text"]).collect()]
+    assert sorted(found, key=str) == sorted(set(rows), key=str)
+    assert kept[0].count() == 2
