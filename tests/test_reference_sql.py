@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlight.jobs import analytics, cleaning, history, quality, sketches, social, streams
+from ledgerlight.jobs import analytics, cleaning, history, loads, quality, sketches, social, streams
 from ledgerlight.plans.reference_sql import all_reference_sql
 from tests.conftest import assert_same_bag, duckdb_rows
 
-JOB_MODULES = [cleaning, history, analytics, quality, social, streams, sketches]
+JOB_MODULES = [cleaning, history, analytics, quality, social, streams, sketches, loads]
 
 
 def job(name):
