@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.functions import lenient_int, normalize_id, parse_flag, parse_utc_date, parse_utc_timestamp
@@ -159,13 +159,16 @@ def reviewer_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def pair_summary(clean: DataFrame, *places: str) -> DataFrame:
+def pair_summary(clean: DataFrame, *places: str, **more: Column) -> DataFrame:
     """Mean rating and latest review time per (user, business); NULL users form one group per business.
 
-    ``places`` are columns that follow from user and business, by which the rows may have been dealt out.
+    ``places`` are columns that follow from user and business, by which the rows may have been dealt out;
+    ``more`` are further aggregates by name.
     """
     return clean.groupBy(*places, "user_id", "business_id").agg(
-        F.avg("stars").alias("avg_stars_single_user"), F.max("review_date").alias("latest_review_date")
+        F.avg("stars").alias("avg_stars_single_user"),
+        F.max("review_date").alias("latest_review_date"),
+        *[c.alias(name) for name, c in more.items()],
     )
 
 

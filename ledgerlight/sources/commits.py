@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlight.sources.tables import create_marker, list_children, path_exists, read_table, write_new_table, write_text
 
+TABLES_AT_ONCE = 4
+
 
 class StepLog:
     """Steps under ``root``, each holding one or more tables.
@@ -46,10 +49,15 @@ class StepLog:
 
     def write(self, step: int, tables: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> None:
         attempt = f"a{uuid.uuid4().hex[:12]}"
-        for name, df in tables.items():
+
+        def save(name: str) -> None:
             if not path_exists(self.spark, f"{self.root}/schemas/{name}.json"):
-                write_text(self.spark, f"{self.root}/schemas/{name}.json", df.schema.json())
-            write_new_table(df, self._path(name, step, attempt), partition_by=(partition_by or {}).get(name))
+                write_text(self.spark, f"{self.root}/schemas/{name}.json", tables[name].schema.json())
+            write_new_table(tables[name], self._path(name, step, attempt), partition_by=(partition_by or {}).get(name))
+
+        # Side by side, so that small tables don't leave the cluster idle one after the other.
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            list(pool.map(save, tables))
         create_marker(self.spark, f"{self.root}/commits/{step:08d}-{attempt}")
 
     def steps(self, name: str) -> list[int]:

@@ -90,3 +90,22 @@ def test_only_reviews_that_may_repeat_are_compared(spark, monkeypatch):
     found = [tuple(r) for r in joins.distinct_by_few(df, ["review_id", "text"]).collect()]
     assert sorted(found, key=str) == sorted(set(rows), key=str)
     assert kept[0].count() == 2
+
+
+def test_delivery_sums_up_only_the_pairs_it_names(spark, sf0001, monkeypatch):
+    from ledgerlight.jobs import delivered_history as D
+    from ledgerlight.jobs.common import load_raw, read
+    from ledgerlight.sources.tables import run_folder
+
+    history = D.DeliveredHistory(spark, run_folder(spark, "test-pairs"))
+    history.start(load_raw(spark, sf0001))
+    kept, copy = {}, D.reliable_copy
+
+    def keep(df, label):
+        kept[label] = copy(df, label)
+        return kept[label]
+
+    monkeypatch.setattr(D, "reliable_copy", keep)
+    one = read(spark, sf0001, "review_batch").where("user_id IS NOT NULL AND stars >= 0").orderBy("review_id", "date").limit(1)
+    history.take(1, D.Delivery(one))
+    assert kept["pairs"].count() == 1
