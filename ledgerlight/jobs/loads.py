@@ -160,7 +160,7 @@ def _applied(apply, as_of=CATCH_UP_DAY, **options):
         # A business's rows share most columns, so they move together, in several parts if they are many.
         part = F.pmod(F.xxhash64("user_id"), F.lit(8))
         found = apply(first, batch, WIDE_KEY, as_of, places={"place": F.xxhash64("business_id", part)}, **options)
-        return {"history": found.history, "set_aside": found.set_aside}
+        return {"history": found.history, "set_aside": H.set_aside_keys(first, batch, WIDE_KEY)}
 
     return merge
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions import FAR_FUTURE
+from ledgerlight.sources.tables import reliable_copy
 
 VALIDITY = ["start_date", "end_date", "flag"]
 MODES = ("newer", "attributes")
@@ -45,6 +46,18 @@ def repeated_keys(df: DataFrame, key: list[str]) -> DataFrame:
     return df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
 
 
+def set_aside_keys(history: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Keys that a merge sets aside: those on several batch rows or on several open ones.
+
+    They are few, so a short mark of each key is moved first, and then only the keys that share one.
+    """
+    rows = batch.select(*key, F.lit(True).alias("_new")).unionByName(history.where("flag").select(*key, F.lit(False).alias("_new")))
+    mark = F.xxhash64("_new", *key)
+    shared = reliable_copy(rows.groupBy(mark.alias("_mark")).count().where("count > 1").select("_mark"), "shared-marks")
+    found = rows.join(shared, mark == F.col("_mark"), "left_semi")
+    return found.groupBy("_new", *key).count().where("count > 1").select(*key).distinct()
+
+
 def data_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in VALIDITY]
 

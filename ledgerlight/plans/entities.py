@@ -159,6 +159,15 @@ def reviewer_counts(clean: DataFrame) -> DataFrame:
     )
 
 
+def rated_reviewer_counts(pairs: DataFrame) -> DataFrame:
+    """:func:`reviewer_counts` from the :func:`pair_summary`.
+
+    Every pair has a mean rating. As both need it, the reviews are read and moved once for both.
+    """
+    rated = F.when(F.col("avg_stars_single_user").isNotNull(), F.col("user_id"))
+    return pairs.groupBy("business_id").agg(F.count(rated).cast("int").alias("num_of_user_who_reviewed"))
+
+
 def pair_summary(clean: DataFrame, *places: str, **more: Column) -> DataFrame:
     """Mean rating and latest review time per (user, business); NULL users form one group per business.
 

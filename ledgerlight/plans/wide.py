@@ -60,14 +60,14 @@ class WideParts:
 
 def wide_parts(raw: RawEntities) -> WideParts:
     business = E.clean_business(raw.business).table
-    review = E.review_ratings(raw.review)
+    pairs = E.pair_summary(E.review_ratings(raw.review))
     tips = E.clean_tip(raw.tip).table
     return WideParts(
         tip_counts=E.tip_counts(tips),
         checkin_counts=E.checkin_counts(raw.checkin),
-        reviewer_counts=E.reviewer_counts(review),
+        reviewer_counts=E.rated_reviewer_counts(pairs),
         business_dimension=E.business_dimension(business),
-        pair_summary=E.pair_summary(review),
+        pair_summary=pairs,
         user_dimension=E.user_dimension(raw.reviewer),
     )
 

@@ -109,3 +109,19 @@ def test_delivery_sums_up_only_the_pairs_it_names(spark, sf0001, monkeypatch):
     one = read(spark, sf0001, "review_batch").where("user_id IS NOT NULL AND stars >= 0").orderBy("review_id", "date").limit(1)
     history.take(1, D.Delivery(one))
     assert kept["pairs"].count() == 1
+
+
+def test_repeated_keys_are_found_by_short_marks(spark, monkeypatch):
+    import datetime as dt
+
+    from ledgerlight.operators import history as H
+
+    kept, copy = [], H.reliable_copy
+    monkeypatch.setattr(H, "reliable_copy", lambda df, label: kept.append(dict(df.dtypes)) or copy(df, label))
+    table = lambda keys: spark.createDataFrame([(a, b, i) for i, (a, b) in enumerate(keys)], "a string, b string, v int")
+    first = H.scd2_init(table([("x", None), ("x", None), ("y", "1"), (None, "z")]), dt.date(2022, 1, 1))
+    batch = table([("y", "1"), ("w", "2"), ("w", "2"), ("x", None), ("z", None)])
+    found = {tuple(r) for r in H.set_aside_keys(first, batch, ["a", "b"]).collect()}
+    assert found == {("x", None), ("w", "2")}
+    assert found == {tuple(r) for r in H.scd2_apply(first, batch, ["a", "b"], "2022-02-01", order_column="v").set_aside.collect()}
+    assert kept == [{"_mark": "bigint"}]
