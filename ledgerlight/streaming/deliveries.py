@@ -33,9 +33,10 @@ def stage_deliveries(batch: DataFrame, landing: str) -> list[int]:
     list of delivery numbers is one short value per weekly drop.
     """
     numbers = [r[0] for r in batch.select("batch_no").distinct().orderBy("batch_no").collect()]
+    folder = f"{landing}/deliveries/{uuid.uuid4().hex[:12]}"
+    write_new_table(batch.withColumn("delivery", F.col("batch_no")), folder, partition_by=["delivery"])
     for k in numbers:
-        path = f"{landing}/deliveries/{k:05d}-{uuid.uuid4().hex[:12]}"
-        write_new_table(batch.where(F.col("batch_no") == k), path)
+        path = f"{folder}/delivery={k}"
         manifest = batch.sparkSession.range(1, numPartitions=1).select(F.lit(k).alias("batch_no"), F.lit(path).alias("path"))
         write_table(manifest, f"{landing}/manifests/{k:05d}", "json")
     return numbers

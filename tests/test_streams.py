@@ -41,3 +41,15 @@ def test_broken_off_write_is_repeated(spark, sf0001, name, monkeypatch):
     got = job(spark, sf0001, f"{folder}/landing", f"{folder}/out")
     assert want.count() > 0
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_deliveries_are_staged_in_one_pass(spark, sf0001, monkeypatch):
+    written, write = [], D.write_new_table
+    monkeypatch.setattr(D, "write_new_table", lambda df, path, **how: written.append(path) or write(df, path, **how))
+    records, folder = read(spark, sf0001, "review_batch"), run_folder(spark, "test-staged")
+    numbers = D.stage_deliveries(records, folder)
+    assert len(numbers) > 1 and len(written) == 1
+    manifests = {r.batch_no: r.path for r in spark.read.schema(D.MANIFEST).json(f"{folder}/manifests/*").collect()}
+    staged = spark.read.schema(records.schema).parquet(manifests[numbers[1]])
+    want = records.where(f"batch_no = {numbers[1]}")
+    assert staged.exceptAll(want).isEmpty() and want.exceptAll(staged).isEmpty()
