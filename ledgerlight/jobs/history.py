@@ -20,6 +20,7 @@ from ledgerlight.plans.wide import WIDE_COLUMNS, WIDE_KEY, update_wide, wide_tab
 from ledgerlight.sources.tables import (
     export_snapshot as copy_snapshot,
     read_table,
+    reliable_copy,
     run_folder,
     write_new_table,
 )
@@ -144,7 +145,9 @@ def history_changes_between(
 
 
 def history_check(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return H.history_check(incremental_history(spark, raw_dir), WIDE_KEY)
+    # Every check goes through the rows, whose ends are worked out as they are read, so that is done once.
+    intervals = incremental_history(spark, raw_dir).select(*WIDE_KEY, *H.VALIDITY)
+    return H.history_check(reliable_copy(intervals, "intervals"), WIDE_KEY)
 
 
 def export_snapshot(spark: SparkSession, raw_dir: str, destination: str | None = None) -> DataFrame:

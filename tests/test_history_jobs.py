@@ -193,3 +193,12 @@ def test_small_buckets_give_the_same_history(spark, sf0001):
     assert rows.where(f"step = {first}").select("bucket").distinct().count() <= 1
     with pytest.raises(ValueError, match="older"):
         parts.take(first - 1 or -1, Delivery(one))
+
+
+def test_check_works_out_the_ends_once(spark, sf0001, full_history, monkeypatch):
+    hist, _ = full_history
+    kept, copy = [], J.reliable_copy
+    monkeypatch.setattr(J, "incremental_history", lambda spark, raw_dir: hist)
+    monkeypatch.setattr(J, "reliable_copy", lambda df, label: kept.append(df.columns) or copy(df, label))
+    assert sorted(J.history_check(spark, sf0001).collect()) == sorted(H.history_check(hist, WIDE_KEY).collect())
+    assert kept == [[*WIDE_KEY, *H.VALIDITY]]
