@@ -23,7 +23,7 @@ from ledgerlight.plans import entities as E
 from ledgerlight.plans.wide import WIDE_KEY, RawEntities, WideParts, join_wide
 from ledgerlight.sources.commits import StepLog
 from ledgerlight.sources.landing import FILE_SCHEMAS, classify_lines, quarantine, typed_records
-from ledgerlight.sources.shards import check_shards, read_manifest, read_shards
+from ledgerlight.sources.shards import check_shards, read_manifest, read_shards, write_shards
 from ledgerlight.sources.tables import export_snapshot, path_exists, run_folder
 
 
@@ -131,6 +131,13 @@ def wide_table_from_shards(spark: SparkSession, folder: str, root: str | None =
     return load_wide_table(spark, raw, root or run_folder(spark, "wide_table_from_shards"))
 
 
+def wide_table_from_json(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the raw tables as JSON lines, one shard per ``src_file``, and build the wide table from the files alone."""
+    folder = run_folder(spark, "json-files")
+    write_shards({name: read(spark, raw_dir, name) for name in ("business", "checkin", "review", "tip", "reviewer")}, folder)
+    return wide_table_from_shards(spark, folder)
+
+
 # --- histories ----------------------------------------------------------------------------------
 
 
