@@ -52,3 +52,11 @@ def test_dates_of_other_layouts(spark):
     found = df.select(parse_utc_date("x", day), parse_utc_date("x", minute), parse_utc_timestamp("x", minute), parse_utc_timestamp("x", day)).collect()
     assert [[str(v) if v else v for v in r] for r in found] == [
         ["2020-02-29", None, None, "2020-02-29 00:00:00"], [None] * 4, [None] * 4, [None, "2020-02-29", "2020-02-29 10:30:00", None], [None] * 4, [None] * 4]
+
+
+def test_ids_keep_ascii_letters_and_digits_only(spark):
+    from ledgerlight.functions import normalize_id
+
+    texts = [chr(i) for i in range(1, 0x250)] + ["a-b_C9", "", None, "日本x", "é", "\U0001f600z", "a\nb"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", normalize_id("t").alias("id"))
+    assert {r.t: r.id for r in rows.collect()} == {t: t and "".join(c for c in t if c.isascii() and c.isalnum()) for t in texts}
