@@ -212,18 +212,20 @@ def changes_between(history: DataFrame, key: list[str], start, end, order_column
 
     A version replaces the row of the same key that ends on its start date;
     both are found in one window per key ordered by date, without a self-join.
+    The history is gone through once, and only rows that start or end in that time move on.
     """
-    events = history.select(*key, "start_date", "end_date", order_column)
+    lo, hi = F.lit(_as_date(start)), F.lit(_as_date(end))
+    within = lambda c: (F.col(c) > lo) & (F.col(c) <= hi)
+    event = lambda day, is_start: F.struct(F.col(day).alias("day"), F.lit(is_start).alias("_is_start"))
+    rows = history.select(*key, "start_date", "end_date", order_column).where(within("start_date") | within("end_date"))
+    events = rows.select(*key, order_column, F.inline(F.array(event("start_date", 1), event("end_date", 0))))
     w = Window.partitionBy(*key, "day")
-    starts = events.select(*key, F.col("start_date").alias("day"), F.lit(1).alias("_is_start"), order_column)
-    ends = events.select(*key, F.col("end_date").alias("day"), F.lit(0).alias("_is_start"), order_column)
-    both = starts.unionByName(ends).select(
+    both = events.select(
         "*",
         F.count(F.when(F.col("_is_start") == 0, 1)).over(w).alias("_n_ended"),
         F.max(F.when(F.col("_is_start") == 0, F.struct(F.col(order_column).alias("v")))).over(w).alias("_prev"),
     )
-    lo, hi = F.lit(_as_date(start)), F.lit(_as_date(end))
-    return both.where((F.col("_is_start") == 1) & (F.col("day") > lo) & (F.col("day") <= hi)).select(
+    return both.where((F.col("_is_start") == 1) & within("day")).select(
         *key,
         F.col("day").alias("changed_on"),
         F.when(F.col("_n_ended") > 0, F.lit("updated")).otherwise(F.lit("inserted")).alias("change"),

@@ -213,3 +213,15 @@ def test_waiting_deliveries_look_up_stored_reviews_once(spark, sf0001, full_hist
     assert asked == [("reviews", 0), ("reviews", 0)]  # the start, and all deliveries together
     assert len(DeliveredHistory(spark, root).applied()) > 3
     assert same_rows(again, hist)
+
+
+def test_changes_between_goes_through_the_history_once(spark, tmp_path):
+    import datetime as dt
+
+    day = lambda d: dt.date(2022, 2, d)
+    rows = [("a", day(1), day(5), 1), ("a", day(5), day(5), 2), ("a", day(5), H.FAR_DATE, 3), (None, day(2), H.FAR_DATE, 4), (None, day(1), day(2), None), ("b", day(6), H.FAR_DATE, 5)]
+    spark.createDataFrame(rows, "k string, start_date date, end_date date, v int").write.parquet(f"{tmp_path}/history")
+    changes = H.changes_between(spark.read.parquet(f"{tmp_path}/history"), ["k"], day(1), day(5), "v")
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    found = sorted(map(tuple, changes.collect()), key=str)
+    assert found == [("a", day(5), "updated", 2, 2), ("a", day(5), "updated", 3, 2), (None, day(2), "updated", 4, None)]
